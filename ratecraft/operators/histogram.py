@@ -25,6 +25,8 @@ def histogram(df: DataFrame, value: str, bins: int, group: str | None = None) ->
     extremes = data.groupBy(*keys).agg(F.min(value).alias("lo"), F.max(value).alias("hi")).collect()
     parts = []
     for row in extremes:
+        if row["lo"] is None:
+            continue
         lo, hi = float(row["lo"]), float(row["hi"])
         sel = data.where(F.col(group) == row[group]) if group else data
         if hi == lo:

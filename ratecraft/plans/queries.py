@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecraft.operators import cluster
 from ratecraft.operators.histogram import histogram
 from ratecraft.plans import explore
 from ratecraft.operators.effects import rmse_columns
@@ -374,3 +375,68 @@ def model_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return a.unionByName(b)
 
 
+
+
+# ---- clustering popular items ---------------------------------------------------
+
+class _Core:
+    """Cells of the dense core and what is derived from them, for one run."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.data = _data(spark, tables_dir)
+        self.ws = self.data.ws
+
+    def cells(self) -> DataFrame:
+        return self.ws.write(cluster.dense_core(self.data.wide), "dense_core")
+
+    def centered(self) -> DataFrame:
+        return self.ws.write(cluster.double_center(self.cells()), "double_centered_cells")
+
+    def titles(self) -> DataFrame:
+        return self.data.items.select("item_id", "title")
+
+
+def dense_core(spark, tables_dir):
+    return _Core(spark, tables_dir).cells()
+
+
+def double_centered_cells(spark, tables_dir):
+    return _Core(spark, tables_dir).centered()
+
+
+def item_distances(spark, tables_dir):
+    return cluster.item_distances(_Core(spark, tables_dir).centered())
+
+
+def _tree(core: _Core) -> tuple[DataFrame, DataFrame]:
+    cells = core.centered()
+    dist = core.ws.write(cluster.item_distances(cells), "item_distances")
+    return cells, core.ws.write(cluster.complete_linkage(dist, core.ws.checkpoint), "linkage_tree")
+
+
+def complete_linkage_tree(spark, tables_dir):
+    return _tree(_Core(spark, tables_dir))[1]
+
+
+def _cut(core: _Core, k: int = 10) -> DataFrame:
+    cells, tree = _tree(core)
+    items = cells.select("item_id").distinct()
+    return cluster.cut_tree(tree, items, k, core.ws.checkpoint)
+
+
+def cut_tree_clusters(spark, tables_dir):
+    return _cut(_Core(spark, tables_dir))
+
+
+def cluster_members(spark, tables_dir):
+    core = _Core(spark, tables_dir)
+    return cluster.members(_cut(core), core.titles())
+
+
+def kmeans_item_clusters(spark, tables_dir):
+    return cluster.kmeans_items(_Core(spark, tables_dir).centered())
+
+
+def kmeans_cluster_members(spark, tables_dir):
+    core = _Core(spark, tables_dir)
+    return cluster.members(cluster.kmeans_items(core.centered()), core.titles())
