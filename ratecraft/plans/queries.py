@@ -20,6 +20,7 @@ from ratecraft.plans.prepare import RatingData
 from ratecraft.sources.catalogue import catalogue_rejects as _catalogue_rejects
 from ratecraft.sources.feed import feed_rejects as _feed_rejects
 from ratecraft.sources.feed import ingest_feed
+from ratecraft.streaming import feed as stream
 
 
 def _data(spark: SparkSession, tables_dir: str) -> RatingData:
@@ -440,3 +441,40 @@ def kmeans_item_clusters(spark, tables_dir):
 def kmeans_cluster_members(spark, tables_dir):
     core = _Core(spark, tables_dir)
     return cluster.members(cluster.kmeans_items(core.centered()), core.titles())
+
+
+# ---- the rating feed as a stream --------------------------------------------------
+
+def merge_rating_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed in, then upsert it into the cleaned ratings; the merged table is written."""
+    data = _data(spark, tables_dir)
+    out = data.ws.table_path("feed_stream")
+    stream.land_feed(spark, data.feed_path, out)
+    merged = stream.merge_feed(data.clean, stream.landed_valid(spark, out))
+    return data.ws.write(merged, "merged_ratings")
+
+
+def frozen_model(model: RatingModel) -> stream.FrozenModel:
+    """The development refit of the tuned model, as static tables for scoring."""
+    mu, effects, time, _ = model.final_fit
+    span = time.agg(F.min("week_s").alias("lo"), F.max("week_s").alias("hi")).first()
+    return stream.FrozenModel(mu=mu, item=effects["item"], user=effects["user"], genre=effects["genre"],
+                              year=effects["year"], time=time, items=model.data.items,
+                              week_lo=span["lo"], week_hi=span["hi"])
+
+
+def score_feed_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every valid feed rating with the final model as the feed streams in."""
+    model = _model(spark, tables_dir)
+    frozen = frozen_model(model)
+    out = model.ws.table_path("scored_feed")
+    stream.score_feed(spark, model.data.feed_path, frozen, out)
+    return stream.landed_scored(spark, out)
+
+
+def streaming_weekly_feed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running weekly count, mean rating and distinct raters of first deliveries of valid feed lines."""
+    data = _data(spark, tables_dir)
+    out = data.ws.table_path("weekly_feed_stats")
+    stream.weekly_feed_stats(spark, data.feed_path, out)
+    return stream.read_stats(spark, out)

@@ -29,12 +29,23 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
+def exact_glob(path: str) -> str:
+    """A glob that matches exactly ``path``, so a single file can be a stream source.
+
+    The file stream source lists a folder, or the files a glob matches; a
+    one-character class on the last character turns any path into such a
+    glob without matching anything else.
+    """
+    p = path.rstrip("/")
+    return f"{p[:-1]}[{p[-1]}]" if p else p
+
+
 def stream_feed(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of feed files as they land in ``path``."""
+    """Streaming read of the feed file, or of feed files as they land in a folder."""
     reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(exact_glob(path))
 
 
 def classify_feed(feed: DataFrame) -> DataFrame:
