@@ -43,6 +43,7 @@ def loess(series: DataFrame, at: DataFrame, span, by: list[str] | None = None,
     g = _groups(by)
     if isinstance(span, str) and span not in g:
         g = g + [span]
+    out_cols = list(g)
     if not g:
         series = series.withColumn("_g", F.lit(0))
         at = at.withColumn("_g", F.lit(0))
@@ -114,7 +115,6 @@ def loess(series: DataFrame, at: DataFrame, span, by: list[str] | None = None,
     fit = ((F.col("_a0") * F.col("_t0") + F.col("_a1") * F.col("_t1") + F.col("_a2") * F.col("_t2"))
            / F.when(F.col("_den") != 0, F.col("_den")))
     coef = coef.withColumn("fit", fit)
-    out_cols = [c for c in g if c != "_g"]
     if not with_influence:
         return coef.select(*out_cols, F.col("_x0").alias(x0), "fit")
 

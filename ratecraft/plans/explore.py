@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.calendar import month_seconds, week_seconds
 from ratecraft.functions.text import split_tags
+from ratecraft.operators import spline
 from ratecraft.operators.histogram import histogram
 from ratecraft.operators.loess import loess_at_points, smooth_band
 from ratecraft.operators.ranking import positions, top_k_with_ties
@@ -112,8 +113,9 @@ def catalogue_cardinalities(data: RatingData) -> DataFrame:
     tags = (wide.where(F.col("genres").isNotNull()).select("genres").distinct()
             .select(F.explode(split_tags("genres")).alias("tag"))
             .agg(F.count_distinct("tag").alias("tags")))
-    return base.join(tags, how="cross").select(*[F.col(c).cast("bigint") for c in
-                                                 ["rows", "users", "items", "genre_sets", "tags"]])
+    one = F.lit(1).alias("_one")
+    return (base.select("*", one).join(tags.select("*", one), "_one")
+            .select(*[F.col(c).cast("bigint") for c in ["rows", "users", "items", "genre_sets", "tags"]]))
 
 
 def catalogue_tag_counts(data: RatingData) -> DataFrame:
@@ -353,3 +355,25 @@ def approx_weekly_raters(data: RatingData, rsd: float = 0.01) -> DataFrame:
 
 def holdout_hash(seed: int = 1):
     return order_hash(seed)
+
+
+def spline_trend(data: RatingData, basis: int = 10, points: int = 80) -> DataFrame:
+    """Penalised spline of the weekly mean rating, with a 95% band on an 80-point grid."""
+    weekly = data.wide.groupBy(week_seconds("ts").alias("x")).agg(F.avg("rating").alias("y"))
+    fit = spline.spline_trend(weekly.withColumn("series", F.lit("weekly_mean_rating")), "x", "y",
+                              by=["series"], basis=basis, points=points)
+    return fit.select("series", "point", F.timestamp_seconds(F.col("x").cast("long")).alias("at"),
+                      "smooth", "se", "lower", "upper")
+
+
+def user_frequency_trend(data: RatingData, basis: int = 10, points: int = 80) -> DataFrame:
+    """Mean rating of a user-period against the user's number of ratings in it, per week and month.
+
+    Fitted on every (user, period) pair, so the input grows with the data;
+    the spline only ever sees its aggregated Gram matrix.
+    """
+    weekly = user_activity(data, "week").select(F.lit("week").alias("unit"), "freq", "average")
+    monthly = user_activity(data, "month").select(F.lit("month").alias("unit"), "freq", "average")
+    fit = spline.spline_trend(weekly.unionByName(monthly), "freq", "average", by=["unit"],
+                              basis=basis, points=points)
+    return fit.select("unit", "point", F.col("x").alias("freq"), "smooth", "se", "lower", "upper")

@@ -478,3 +478,11 @@ def streaming_weekly_feed_stats(spark: SparkSession, tables_dir: str) -> DataFra
     out = data.ws.table_path("weekly_feed_stats")
     stream.weekly_feed_stats(spark, data.feed_path, out)
     return stream.read_stats(spark, out)
+
+
+def spline_trend(spark, tables_dir):
+    return explore.spline_trend(_data(spark, tables_dir))
+
+
+def user_frequency_trend(spark, tables_dir):
+    return explore.user_frequency_trend(_data(spark, tables_dir))
