@@ -89,7 +89,9 @@ class RatingData:
 
     # split labels
     def _stage(self, rows: DataFrame, p: float) -> DataFrame:
-        return coverage_repair(stratified_holdout(rows, p, SPLIT_SEED))
+        # The hold-out is written before the repair reads it in several branches.
+        held = self.ws.checkpoint(stratified_holdout(rows, p, SPLIT_SEED))
+        return coverage_repair(held)
 
     @cached_property
     def stage_validation(self) -> DataFrame:

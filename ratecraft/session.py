@@ -79,8 +79,14 @@ class Workspace:
         return self.spark.read.parquet(path)
 
     def checkpoint(self, df: DataFrame) -> DataFrame:
-        """Reliable checkpoint: cuts lineage and keeps the output partitioning."""
-        return df.checkpoint(eager=True)
+        """Cut lineage by writing ``df`` once to the shared folder and reading it back.
+
+        An eager ``DataFrame.checkpoint`` would compute the plan twice (once to
+        count, once to save); a Parquet write computes it once, and the files
+        outlive any executor.
+        """
+        self._stages = getattr(self, "_stages", 0) + 1
+        return self.write(df, f"stage-{self._stages:04d}")
 
 
 def table_path(tables_dir: str, name: str) -> str:
