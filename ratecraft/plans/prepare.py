@@ -104,8 +104,7 @@ class RatingData:
 
     @cached_property
     def stage_test(self) -> DataFrame:
-        dev = self.ws.write(self.development, "development")
-        return self.ws.write(self._stage(dev, TEST_SHARE), "stage_test")
+        return self.ws.write(self._stage(self.development, TEST_SHARE), "stage_test")
 
     @cached_property
     def labelled(self) -> DataFrame:
