@@ -15,6 +15,7 @@ from ratecraft.functions.text import split_tags
 from ratecraft.operators import spline
 from ratecraft.operators.histogram import histogram
 from ratecraft.operators.loess import loess_at_points, smooth_band
+from ratecraft.operators.quantile import exact_quantiles
 from ratecraft.operators.ranking import positions, top_k_with_ties
 from ratecraft.operators.split import QUANTILES, order_hash, strata_table
 from ratecraft.plans.prepare import TEST_SHARE, VALIDATION_SHARE, RatingData
@@ -237,28 +238,26 @@ PROFILE_COLUMNS = ["user_id", "item_id", "rating", "ts", "year"]
 
 
 def rating_profile(data: RatingData) -> DataFrame:
+    """Count, missing, exact quartiles and mean of each numeric column of the wide table.
+
+    The columns are unpivoted into one long (column, value) table so that a
+    single pass counts them all; quartiles come from the distributed exact
+    quantile, whose memory does not grow with the number of distinct times
+    or ids.
+    """
     wide = data.wide
-    qs = F.array(*[F.lit(q) for q in QUANTILES])
-    parts = []
-    for c in PROFILE_COLUMNS:
-        v = F.col(c).cast("double")
-        # Distinct values with their multiplicity first: the exact percentile
-        # then holds one entry per distinct value, not per row.
-        per_value = wide.groupBy(v.alias("v")).agg(F.count("*").alias("w"))
-        agg = per_value.agg(
-            F.sum("w").alias("n"),
-            F.sum(F.when(F.col("v").isNull(), F.col("w")).otherwise(0)).alias("missing"),
-            F.percentile(F.col("v"), qs, F.col("w")).alias("qs"),
-            (F.sum(F.col("v") * F.col("w")) / F.sum(F.when(F.col("v").isNotNull(), F.col("w")))).alias("mean"))
-        parts.append(agg.select(F.lit(c).alias("column"), F.col("n").cast("bigint"),
-                                F.col("missing").cast("bigint"),
-                                F.get("qs", 0).alias("min"), F.get("qs", 1).alias("q1"),
-                                F.get("qs", 2).alias("median"), "mean",
-                                F.get("qs", 3).alias("q3"), F.get("qs", 4).alias("max")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    long = wide.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in PROFILE_COLUMNS
+    ])).alias("cell")).select("cell.column", "cell.v")
+    counts = long.groupBy("column").agg(
+        F.count("*").alias("n"),
+        F.sum(F.when(F.col("v").isNull(), 1).otherwise(0)).alias("missing"),
+        F.avg("v").alias("mean"))
+    qs = exact_quantiles(long, "v", QUANTILES, ["column"])
+    return (counts.join(qs, "column", "left")
+            .select("column", F.col("n").cast("bigint"), F.col("missing").cast("bigint"),
+                    F.get("q", 0).alias("min"), F.get("q", 1).alias("q1"), F.get("q", 2).alias("median"),
+                    "mean", F.get("q", 3).alias("q3"), F.get("q", 4).alias("max")))
 
 
 def occupancy_sample(data: RatingData, users: int = 200, items: int = 200, seed: int = 1) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators import cluster
 from ratecraft.operators.histogram import histogram
+from ratecraft.operators.quantile import exact_quantiles
 from ratecraft.plans import explore
 from ratecraft.operators.effects import rmse_columns
 from ratecraft.plans.modelling import RatingModel, mark_best, weekly_series
@@ -366,10 +367,12 @@ def model_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = hist.select(F.lit("item_effect").alias("kind"), F.col("center").cast("string").alias("stat"),
                     F.col("count").cast("double").alias("value"))
     raw = m.predictions.where(F.col("raw").isNotNull())
-    qs = F.percentile(F.col("raw"), F.array(*[F.lit(q) for q in [0.0, 0.25, 0.5, 0.75, 1.0]]))
-    s = raw.agg(qs.alias("q"), F.avg("raw").alias("mean"),
+    qs = exact_quantiles(raw, "raw", [0.0, 0.25, 0.5, 0.75, 1.0])
+    s = raw.agg(F.avg("raw").alias("mean"),
                 F.sum(F.when(F.col("raw") < 0, 1).otherwise(0)).cast("double").alias("below_0"),
-                F.sum(F.when(F.col("raw") > 5, 1).otherwise(0)).cast("double").alias("above_5"))
+                F.sum(F.when(F.col("raw") > 5, 1).otherwise(0)).cast("double").alias("above_5"),
+                F.lit(1).alias("_one")) \
+        .join(qs.select(F.lit(1).alias("_one"), "q"), "_one", "left")
     b = s.selectExpr("stack(8, 'min', q[0], 'q1', q[1], 'median', q[2], 'mean', mean, 'q3', q[3], "
                      "'max', q[4], 'below_0', below_0, 'above_5', above_5) as (stat, value)") \
         .select(F.lit("prediction").alias("kind"), "stat", "value")
