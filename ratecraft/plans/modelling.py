@@ -26,6 +26,7 @@ from ratecraft.operators.effects import (TEST, TRAIN, best_of, clamp, fit_effect
                                          lookup_effect, penalty_curve, rmse_columns)
 from ratecraft.operators.loess import loess
 from ratecraft.plans.prepare import RatingData
+from ratecraft.session import run_concurrently
 
 # Effect keys in fitting order, with the names used in reports.
 PLAIN_STAGES = [("item_id", "item"), ("user_id", "user"), ("genres", "genre"),
@@ -134,6 +135,22 @@ class RatingModel:
     def base(self) -> DataFrame:
         return self._ckpt(self.data.model_rows.withColumn("r_mean", F.col("rating") - F.lit(self.mu)))
 
+    def fit_chains(self, tags: bool = False) -> None:
+        """Fit the plain chain (with the span search) and the penalised chain side by side.
+
+        Both start from the same base residuals and share nothing else, so
+        their Spark jobs run concurrently. Each cached stage is touched by one
+        branch only.
+        """
+        self.base
+
+        def plain():
+            self.best_span
+            if tags:
+                self.tag_effects
+
+        run_concurrently(plain, lambda: self.tuned)
+
     # ---- plain (unpenalised) chain, fitted only as far as a caller needs
     def plain_after(self, name: str) -> DataFrame:
         """Train and test rows with residual columns up to ``r_<name>``."""

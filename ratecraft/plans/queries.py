@@ -18,6 +18,7 @@ from ratecraft.plans import explore
 from ratecraft.operators.effects import rmse_columns
 from ratecraft.plans.modelling import RatingModel, mark_best, weekly_series
 from ratecraft.plans.prepare import RatingData
+from ratecraft.session import run_concurrently
 from ratecraft.sources.catalogue import catalogue_rejects as _catalogue_rejects
 from ratecraft.sources.feed import feed_rejects as _feed_rejects
 from ratecraft.sources.feed import ingest_feed
@@ -32,6 +33,13 @@ def _model(spark: SparkSession, tables_dir: str) -> RatingModel:
     return RatingModel(_data(spark, tables_dir))
 
 
+def _fitted(spark: SparkSession, tables_dir: str) -> RatingModel:
+    """A model whose plain and penalised chains are already fitted (side by side)."""
+    m = _model(spark, tables_dir)
+    m.fit_chains()
+    return m
+
+
 # ---- ingestion and cleaning -------------------------------------------------
 
 def clean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,7 +310,7 @@ def shrinkage_tuning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tune_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir).tuned_parameters
+    return _fitted(spark, tables_dir).tuned_parameters
 
 
 def regularized_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,11 +336,11 @@ def time_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir).predictions.select("user_id", "item_id", "rating", "raw", "prediction")
+    return _fitted(spark, tables_dir).predictions.select("user_id", "item_id", "rating", "raw", "prediction")
 
 
 def test_error_by_genre_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = _model(spark, tables_dir).predictions
+    p = _fitted(spark, tables_dir).predictions
     unscored = F.sum(F.when(F.col("prediction").isNull(), 1).otherwise(0))
     return p.groupBy("genres").agg(
         F.count("*").alias("n"), unscored.cast("bigint").alias("unscored"),
@@ -344,18 +352,23 @@ def weekday_effect_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir).leaderboard()
+    m = _model(spark, tables_dir)
+    m.fit_chains(tags=True)
+    return m.leaderboard()
 
 
 def final_validation_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _model(spark, tables_dir).final_validation()
+    m = _model(spark, tables_dir)
+    m.fit_chains()
+    return m.final_validation()
 
 
 def rating_model_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, split, compare, tune, refit and report validation error, from the raw tables."""
     m = _model(spark, tables_dir)
-    board = m.ws.write(m.leaderboard(), "model_leaderboard")
+    m.fit_chains(tags=True)
     m.tuned_parameters
+    board, _ = run_concurrently(lambda: m.ws.write(m.leaderboard(), "model_leaderboard"), lambda: m.final_fit)
     val = m.final_validation().select(F.lit(11).alias("position"), F.lit("validation").alias("method"),
                                       "rmse", "unscored")
     return board.unionByName(val)
@@ -470,6 +483,7 @@ def frozen_model(model: RatingModel) -> stream.FrozenModel:
 def score_feed_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every valid feed rating with the final model as the feed streams in."""
     model = _model(spark, tables_dir)
+    model.fit_chains()
     frozen = frozen_model(model)
     out = model.ws.table_path("scored_feed")
     stream.score_feed(spark, model.data.feed_path, frozen, out)

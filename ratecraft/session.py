@@ -10,9 +10,12 @@ last stage.
 
 from __future__ import annotations
 
+import itertools
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,6 +68,7 @@ class Workspace:
         self.spark = prepare_session(spark)
         base = root or checkpoint_root(spark)
         self.path = f"{base.rstrip('/')}/ratecraft-run-{uuid.uuid4().hex}"
+        self._stages = itertools.count(1)
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -85,11 +89,22 @@ class Workspace:
         count, once to save); a Parquet write computes it once, and the files
         outlive any executor.
         """
-        self._stages = getattr(self, "_stages", 0) + 1
-        return self.write(df, f"stage-{self._stages:04d}")
+        return self.write(df, f"stage-{next(self._stages):04d}")
 
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named table inside a folder of Parquet tables."""
     candidate = os.path.join(tables_dir, f"{name}.parquet")
     return candidate
+
+
+def run_concurrently(*steps: Callable[[], object]) -> list:
+    """Run independent steps at once, each submitting its own Spark jobs; results in order.
+
+    Spark schedules jobs from several threads side by side, so branches of a
+    plan that share nothing but their inputs keep the cluster busy together
+    instead of one after the other. An error in any step is raised here.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
