@@ -12,8 +12,9 @@ aggregation; a running sum over that table finds the digit where each
 stratum's quota runs out. Rows on the lower side are held, rows above are
 kept, and only rows on the boundary digit are refined with the next digit.
 After two digits (1 in 2^32 of a stratum) the few remaining boundary rows
-are ranked exactly with a window. The data is scanned three times and never
-shuffled, whatever its size or skew.
+are ranked exactly with a window, and the key of the last one held becomes
+a threshold. The data is scanned a few times and never shuffled or joined,
+whatever its size or skew.
 """
 
 from __future__ import annotations
@@ -92,7 +93,9 @@ def stratified_holdout(df: DataFrame, p: float, seed: int = 1, value: str = "rat
                .withColumn("need", need1))
     level1 = _boundaries(counts1, "need")
 
-    # The last boundary cell holds about n / 2^32 rows per stratum: rank them exactly.
+    # The last boundary cell holds about n / 2^32 rows per stratum: rank them
+    # exactly and keep the order key of the last row to hold as a threshold, so
+    # the full table is never joined or shuffled for it.
     in_b1 = reduce(lambda a, b: a | b,
                    [(F.col("stratum") == s) & (F.col("_d0") == level0[s][0]) & (F.col("_d1") == d)
                     for s, (d, _) in level1.items()])
@@ -100,19 +103,20 @@ def stratified_holdout(df: DataFrame, p: float, seed: int = 1, value: str = "rat
     for s, (_, rest) in level1.items():
         need2 = F.when(F.col("stratum") == s, F.lit(rest)).otherwise(need2)
     w = Window.partitionBy("stratum").orderBy("_h", user, item)
-    tail = (staged.where(in_b1)
-            .withColumn("_rk", F.row_number().over(w))
-            .where(F.col("_rk") <= need2)
-            .select(F.col(user).alias("_u"), F.col(item).alias("_i"), F.lit(True).alias("_tail")))
+    last = {r["stratum"]: r for r in
+            staged.where(in_b1).withColumn("_rk", F.row_number().over(w))
+            .where(F.col("_rk") == need2).select("stratum", "_h", user, item).collect()}
 
     held = F.lit(False)
     for s, (d0, _) in level0.items():
         d1 = level1[s][0]
-        rule = (F.col("_d0") < d0) | ((F.col("_d0") == d0) & (F.col("_d1") < d1))
+        lh, lu, li = F.lit(last[s]["_h"]), F.lit(last[s][user]), F.lit(last[s][item])
+        up_to_last = ((F.col("_h") < lh) | ((F.col("_h") == lh) & (
+            (F.col(user) < lu) | ((F.col(user) == lu) & (F.col(item) <= li)))))
+        rule = ((F.col("_d0") < d0) | ((F.col("_d0") == d0) & (F.col("_d1") < d1))
+                | ((F.col("_d0") == d0) & (F.col("_d1") == d1) & up_to_last))
         held = F.when(F.col("stratum") == s, rule).otherwise(held)
-    out = staged.join(tail, (F.col(user) == F.col("_u")) & (F.col(item) == F.col("_i")), "left")
-    return (out.withColumn("held_out", held | F.coalesce(F.col("_tail"), F.lit(False)))
-            .drop("_h", "_d0", "_d1", "_u", "_i", "_tail"))
+    return staged.withColumn("held_out", held).drop("_h", "_d0", "_d1")
 
 
 def strata_table(df: DataFrame, p: float, value: str = "rating",
