@@ -31,14 +31,32 @@ from ratecraft.sources.feed import PARSED_COLUMNS, classify_feed, stream_feed
 
 
 def _batch_writer(root: str, writes):
-    """foreachBatch function that writes each named output to ``root/<name>/batch=<id>``."""
+    """foreachBatch function that writes each named output to ``root/<name>/batch=<id>``.
+
+    The micro-batch is persisted while its outputs are written, so the
+    source is read and parsed once per batch, not once per output.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
-        for name, make in writes.items():
-            make(batch).write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
+        batch.persist()
+        try:
+            for name, make in writes.items():
+                make(batch).write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
+        finally:
+            batch.unpersist()
     return run
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(stream: DataFrame, func, checkpoint: str, available_now: bool = True):
+    spark = stream.sparkSession
+    # Exact de-duplication keeps one entry per distinct line; RocksDB holds such
+    # state off the JVM heap and spills to local disk, so it grows with the feed
+    # without growing executor memory. A provider chosen by the session stays.
+    if not spark.conf.get(STATE_STORE_CONF, None):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
     writer = stream.writeStream.foreachBatch(func).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     query.awaitTermination()
@@ -153,8 +171,12 @@ def weekly_feed_stats(spark: SparkSession, feed_path: str, out: str, files_per_t
     rows = parsed.select("user_id", "rating", week_seconds("ts").alias("week_s"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("week_s").parquet(f"{out}/rows/batch={batch_id}")
-        touched = [r["week_s"] for r in batch.select("week_s").distinct().collect()]
+        batch.persist()
+        try:
+            batch.write.mode("overwrite").partitionBy("week_s").parquet(f"{out}/rows/batch={batch_id}")
+            touched = [r["week_s"] for r in batch.select("week_s").distinct().collect()]
+        finally:
+            batch.unpersist()
         if not touched:
             return
         landed = spark.read.parquet(f"{out}/rows").where(F.col("week_s").isin(touched))
