@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from ratecraft.operators import cluster
 from ratecraft.operators.histogram import histogram
 from ratecraft.operators.quantile import exact_quantiles
-from ratecraft.plans import explore
+from ratecraft.plans import explore, monitoring
 from ratecraft.operators.effects import rmse_columns
 from ratecraft.plans.modelling import RatingModel, mark_best, weekly_series
 from ratecraft.plans.prepare import RatingData
 from ratecraft.session import run_concurrently
 from ratecraft.sources.catalogue import catalogue_rejects as _catalogue_rejects
 from ratecraft.sources.feed import feed_rejects as _feed_rejects
-from ratecraft.sources.feed import ingest_feed
+from ratecraft.sources.feed import classify_feed, ingest_feed
 from ratecraft.streaming import feed as stream
 
 
@@ -504,3 +504,29 @@ def spline_trend(spark, tables_dir):
 
 def user_frequency_trend(spark, tables_dir):
     return explore.user_frequency_trend(_data(spark, tables_dir))
+
+
+# ---- monitoring -----------------------------------------------------------------
+
+def rating_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rating facts per reason and month of their time, to watch landing quality."""
+    return monitoring.quarantine_by_month(_data(spark, tables_dir).raw_ratings)
+
+
+def feed_reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected feed lines per reason and day received."""
+    feed = classify_feed(_data(spark, tables_dir).raw_feed)
+    return monitoring.rejects_by_day(feed.where(F.col("reason").isNotNull()))
+
+
+def per_user_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test error of the tuned model per band of the user's number of training ratings."""
+    m = _fitted(spark, tables_dir)
+    return monitoring.error_by_activity(m.predictions, m.data.split("train"))
+
+
+def validation_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation error of the development refit per rounded week of the rating time."""
+    m = _fitted(spark, tables_dir)
+    _, _, _, scored = m.final_fit
+    return monitoring.error_by_week(scored)

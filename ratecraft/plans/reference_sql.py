@@ -371,6 +371,19 @@ SELECT col AS "column", count(*) AS n, count(*) - count(v) AS missing,
        avg(v) AS mean, quantile_cont(v, 0.75) AS q3, quantile_cont(v, 1.0) AS max
 FROM v GROUP BY col"""
 
+RATING_QUARANTINE_REPORT_SQL = """
+WITH q AS (
+  SELECT ts, CASE WHEN rating IS NULL THEN 'null_rating'
+                  WHEN NOT (rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2)) THEN 'off_grid_rating'
+                  WHEN ts IS NULL THEN 'null_ts' END AS reason
+  FROM ratings
+)
+SELECT reason, date_trunc('month', to_timestamp(ts)) AS month, count(*) AS n
+FROM q WHERE reason IS NOT NULL GROUP BY ALL"""
+
+FEED_REJECT_SUMMARY_SQL = f"""WITH {_FEED_CTE}
+SELECT reason, CAST(received AS DATE) AS day, count(*) AS n FROM feed WHERE reason IS NOT NULL GROUP BY ALL"""
+
 BY_QUERY = {
     "clean_ratings": CLEAN_RATINGS_SQL,
     "parse_catalogue": PARSE_CATALOGUE_SQL,
@@ -415,4 +428,6 @@ BY_QUERY = {
     "shrinkage_tuning_curve": SHRINKAGE_TUNING_CURVE_SQL,
     "rating_histogram": RATING_HISTOGRAM_SQL,
     "rating_profile": RATING_PROFILE_SQL,
+    "rating_quarantine_report": RATING_QUARANTINE_REPORT_SQL,
+    "feed_reject_summary": FEED_REJECT_SUMMARY_SQL,
 }
