@@ -6,12 +6,14 @@ Effects are fitted once, in order, each on the residual the earlier ones
 leave. Train and test rows travel together in one table with a ``split``
 label and one residual column per stage, so one aggregation gives both the
 training sums of a stage and the test moments its penalty sweep needs. The
-residual table is checkpointed after each stage, which keeps the plan short
-and makes a lost executor cost one stage, not the whole chain.
-
-Only item effects are small enough to broadcast by nature; user effects
-grow with the data and are joined with a shuffle (adaptive execution splits
-a skewed user if there is one).
+residual table is written after the item and user stages, whose effect
+tables grow with the data; that keeps the plan short and makes a lost
+executor cost one stage, not the whole chain. Genre-set, year and weekday
+effects are small by nature and are applied on top by broadcast lookups.
+
+User effects grow with the data and are joined with a shuffle (adaptive
+execution splits a skewed user if there is one); item effects are left to
+the planner, which broadcasts them while their measured size is small.
 """
 
 from __future__ import annotations
@@ -49,8 +51,16 @@ def _shrunk(moments: DataFrame, key: str, lam: float) -> DataFrame:
                     (F.col("S") / (F.col("n") + F.lit(float(lam)))).alias("effect")))
 
 
+# Keys whose effect tables grow with the data (one row per item or user). After
+# these stages the residual rows are written; the effects of bounded keys
+# (genre set: bounded by the catalogue; release year and weekday: by the
+# calendar) are applied on top as broadcast lookups, with no full-table write.
+GROWING_KEYS = {"item_id", "user_id"}
+
+
 def _subtract(rows: DataFrame, effect: DataFrame, key: str, src: str, dst: str) -> DataFrame:
-    return (lookup_effect(rows, effect, key, "_b")
+    table = F.broadcast(effect) if key not in GROWING_KEYS else effect
+    return (lookup_effect(rows, table, key, "_b")
             .withColumn(dst, F.col(src) - F.col("_b")).drop("_b"))
 
 
@@ -121,6 +131,10 @@ class RatingModel:
     def _ckpt(self, df: DataFrame) -> DataFrame:
         return self.ws.checkpoint(df)
 
+    def _after_stage(self, df: DataFrame, key: str) -> DataFrame:
+        """Residual rows after fitting ``key``: written when its effect table grows with the data."""
+        return self._ckpt(df) if key in GROWING_KEYS else df
+
     # ---- base rows and the training mean
     @cached_property
     def mu(self) -> float:
@@ -164,7 +178,7 @@ class RatingModel:
             rows = self._plain_steps[-1][0] if self._plain_steps else self.base
             src = f"r_{PLAIN_STAGES[i - 1][1]}" if i else "r_mean"
             eff = self.ws.write(fit_effect(rows.where(F.col("split") == TRAIN), key, src), f"plain_{stage}_effects")
-            self._plain_steps.append((self._ckpt(_subtract(rows, eff, key, src, f"r_{stage}")), eff))
+            self._plain_steps.append((self._after_stage(_subtract(rows, eff, key, src, f"r_{stage}"), key), eff))
         return self._plain_steps[target][0]
 
     @property
@@ -219,7 +233,7 @@ class RatingModel:
                 lam = lambdas[0]
             eff = self.ws.write(_shrunk(moments, key, lam), f"regularized_{name}_effects")
             dst = f"s_{name}"
-            rows = self._ckpt(_subtract(rows, eff, key, src, dst))
+            rows = self._after_stage(_subtract(rows, eff, key, src, dst), key)
             effects[name] = eff
             choices.append((f"lambda_{name}", lam, rmse))
             src = dst
@@ -319,7 +333,7 @@ class RatingModel:
             eff = self.ws.write(fit_effect(rows.where(F.col("split") == TRAIN), key, src, lam[f"lambda_{name}"]),
                                 f"final_{name}_effects")
             dst = f"s_{name}"
-            rows = self._ckpt(_subtract(rows, eff, key, src, dst))
+            rows = self._after_stage(_subtract(rows, eff, key, src, dst), key)
             effects[name] = eff
             src = dst
         f = self.ws.write(time_effect_table(weekly_series(rows, "s_year"), self.span), "final_time_effect")
