@@ -132,15 +132,20 @@ def score_rows(rows: DataFrame, model: FrozenModel) -> DataFrame:
     item, genre set or year makes the prediction null.
     """
     def eff(df, key, name):
-        return df.select(F.col(key).alias(f"_{name}_k"), F.col("effect").alias(f"b_{name}"))
+        return F.broadcast(df.select(F.col(key).alias(f"_{name}_k"), F.col("effect").alias(f"b_{name}")))
 
-    x = (rows.join(model.items.select("item_id", "genres", "year"), "item_id", "left")
+    # The catalogue, item, genre-set and year effects and the weekly time effect
+    # are bounded by the catalogue and the calendar and are broadcast. User
+    # effects grow with the users and are joined on the (never null) user id
+    # with a shuffle, or broadcast by the planner while they are small.
+    x = (rows.join(F.broadcast(model.items.select("item_id", "genres", "year")), "item_id", "left")
          .withColumn("week_s", week_seconds("ts")))
-    for df, key, name in [(model.item, "item_id", "item"), (model.user, "user_id", "user"),
-                          (model.genre, "genres", "genre"), (model.year, "year", "year")]:
+    x = x.join(model.user.select("user_id", F.col("effect").alias("b_user")), "user_id", "left")
+    for df, key, name in [(model.item, "item_id", "item"), (model.genre, "genres", "genre"),
+                          (model.year, "year", "year")]:
         e = eff(df, key, name)
         x = x.join(e, x[key].eqNullSafe(e[f"_{name}_k"]), "left").drop(f"_{name}_k")
-    x = x.join(model.time, "week_s", "left")
+    x = x.join(F.broadcast(model.time), "week_s", "left")
     in_range = F.lit(False) if model.week_lo is None else \
         (F.col("week_s") >= F.lit(model.week_lo)) & (F.col("week_s") <= F.lit(model.week_hi))
     time = F.when(in_range, F.col("f")).otherwise(0.0)
