@@ -37,3 +37,19 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, largest: bool = True,
 def positions(df: DataFrame, order_cols: list, col: str = "position") -> DataFrame:
     """Number rows 1.. by ``order_cols``; for small, already-aggregated tables."""
     return df.withColumn(col, F.row_number().over(Window.orderBy(*order_cols)).cast("int"))
+
+
+def dense_ids(df: DataFrame, col: str, index_col: str = "idx", buckets: int = 256) -> DataFrame:
+    """Distinct values of ``col`` numbered 0..n-1, without one task seeing them all.
+
+    Values are hashed into ``buckets``; each is numbered within its bucket by
+    a window over that bucket only, and a running offset over the (at most
+    ``buckets`` rows) table of bucket sizes makes the numbers contiguous.
+    """
+    values = df.select(col).distinct().withColumn("_bk", F.pmod(F.xxhash64(col), F.lit(buckets)))
+    sizes = values.groupBy("_bk").agg(F.count("*").alias("_n"))
+    offsets = sizes.select("_bk", F.coalesce(
+        F.sum("_n").over(Window.orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    inside = F.row_number().over(Window.partitionBy("_bk").orderBy(col)) - 1
+    return (values.withColumn("_i", inside).join(F.broadcast(offsets), "_bk")
+            .select(col, (F.col("_off") + F.col("_i")).cast("int").alias(index_col)))

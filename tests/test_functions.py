@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratecraft.functions.calendar import round_month, round_week, weekday_name
@@ -52,3 +53,14 @@ def test_shorten_title(spark):
 def test_bround_half_even_and_clamp(spark):
     assert _one(spark, F.bround("v", 0), [2.5, 3.5], "v double") == [2.0, 4.0]
     assert _one(spark, clamp(F.col("v")), [-0.2, 5.3, None, 2.0], "v double") == [0.0, 5.0, None, 2.0]
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 256])
+def test_dense_ids_are_contiguous_and_unique(spark, buckets):
+    from ratecraft.operators.ranking import dense_ids
+    # Repeated values and a null: each distinct value gets exactly one number.
+    values = [5, 5, 17, -3, 10**12, None, 17, 8] + list(range(100, 160))
+    df = spark.createDataFrame([(v,) for v in values], "user_id bigint")
+    got = {r["user_id"]: r["idx"] for r in dense_ids(df, "user_id", buckets=buckets).collect()}
+    assert set(got) == set(values)
+    assert sorted(got.values()) == list(range(len(set(values))))
