@@ -4,8 +4,8 @@ A fact is valid when its rating is a half star from 0.5 to 5 and its time
 is known. Among valid facts the latest one per (user, item) wins, a tie on
 time going to the larger rating, so exact repeats collapse and re-ratings
 replace older ones. The de-duplication is a hash aggregation on the pair
-key with map-side partial aggregation: a popular item spreads over many
-pairs, so no task sees more than its share.
+key with map-side partial aggregation over one packed decimal: a popular
+item spreads over many pairs, so no task sees more than its share.
 """
 
 from __future__ import annotations
@@ -49,11 +49,20 @@ def rating_quarantine(ratings: DataFrame) -> DataFrame:
 
 
 def clean_ratings(ratings: DataFrame) -> DataFrame:
-    """One row per (user_id, item_id): the latest valid rating, larger rating on a tie."""
-    latest = F.max(F.struct("ts", "rating")).alias("latest")
+    """One row per (user_id, item_id): the latest valid rating, larger rating on a tie.
+
+    A valid rating is a half star, so ``2 * rating`` is an integer from 1 to
+    10 and ``16 * ts + 2 * rating`` orders exactly like (ts, rating). As a
+    decimal it holds any bigint time without overflow, and its maximum is a
+    fixed-width hash aggregation (a maximum over a struct would sort the whole
+    table instead). Both fields are recovered exactly from the maximum.
+    """
+    packed = F.col("ts").cast("decimal(20,0)") * F.lit(16) + (F.col("rating") * 2).cast("decimal(2,0)")
+    latest = F.max(packed).alias("_k")
+    ts = F.floor(F.col("_k") / F.lit(16)).cast("long")
     return (ratings.where(rating_problem().isNull())
             .groupBy("user_id", "item_id")
             .agg(latest)
             .select("user_id", "item_id",
-                    F.col("latest.rating").alias("rating"),
-                    F.col("latest.ts").alias("ts")))
+                    ((F.col("_k") - ts.cast("decimal(20,0)") * F.lit(16)).cast("double") / 2).alias("rating"),
+                    ts.alias("ts")))

@@ -61,3 +61,16 @@ def test_feed_parsing(spark):
     reasons = {r["line_no"]: r["reason"] for r in feed_rejects(df).collect()}
     assert reasons == {3: "field_count", 4: "field_count", 5: "field_count", 6: "field_count", 7: "bad_id",
                        8: "bad_rating", 9: "bad_rating", 10: "bad_ts", 11: "bad_ts", 13: "bad_id"}
+
+
+def test_clean_ratings_keeps_latest_over_the_whole_time_range(spark):
+    from ratecraft.sources.ratings import clean_ratings
+    lo, hi = -2**63, 2**63 - 1
+    rows = [(1, 1, 4.0, 100), (1, 1, 4.5, 100), (1, 1, 5.0, 99),   # tie on time: larger rating
+            (2, 1, 0.5, lo), (2, 1, 1.0, lo),                      # smallest bigint time
+            (3, 1, 5.0, hi), (3, 1, 4.5, hi),                      # largest bigint time
+            (4, 2, 3.0, -5), (4, 2, 2.5, -4),                      # negative times
+            (5, 5, None, 7), (5, 5, 2.0, None), (6, 6, 2.25, 1)]   # invalid rows only
+    df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double, ts bigint")
+    got = sorted(tuple(r) for r in clean_ratings(df).collect())
+    assert got == [(1, 1, 4.5, 100), (2, 1, 1.0, lo), (3, 1, 5.0, hi), (4, 2, 2.5, -4)]
