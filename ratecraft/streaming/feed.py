@@ -98,17 +98,26 @@ def merge_feed(clean: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Latest rating per (user, item) over the table and the feed.
 
     Larger ts wins; on equal ts a feed row beats a table row and a larger
-    line_no beats a smaller one. A hash aggregation on the pair key with
-    map-side combine, so hot items and users cost nothing extra.
+    line_no beats a smaller one. The feed is first reduced to its latest row
+    per pair (an aggregation over the feed only). Each pair then has at most
+    one table row and one feed row, so ``2 * ts + source`` (as a decimal, for
+    any bigint time) orders them exactly, and the winner's fields are taken
+    with ``max_by`` in one fixed-width hash aggregation over the table: no
+    sort of the whole table, and hot items and users cost nothing extra.
     """
+    latest_feed = (feed_rows.groupBy("user_id", "item_id")
+                   .agg(F.max(F.struct("ts", "line_no", "rating")).alias("w"))
+                   .select("user_id", "item_id", F.col("w.rating").alias("rating"), F.col("w.ts").alias("ts"),
+                           F.lit(1).alias("_src"), F.col("w.line_no").alias("line_no")))
     table = clean.select("user_id", "item_id", "rating", "ts", F.lit(0).alias("_src"),
                          F.lit(None).cast("bigint").alias("line_no"))
-    feed = feed_rows.select("user_id", "item_id", "rating", "ts", F.lit(1).alias("_src"), "line_no")
-    rank = F.struct("ts", "_src", F.coalesce("line_no", F.lit(-1)).alias("_ln"), "rating", "line_no")
-    return (table.unionByName(feed).groupBy("user_id", "item_id").agg(F.max(rank).alias("w"))
-            .select("user_id", "item_id", F.col("w.rating").alias("rating"), F.col("w.ts").alias("ts"),
-                    F.when(F.col("w._src") == 1, "feed").otherwise("table").alias("source"),
-                    F.col("w.line_no").alias("line_no")))
+    both = table.unionByName(latest_feed)
+    order = F.col("ts").cast("decimal(20,0)") * F.lit(2) + F.col("_src").cast("decimal(1,0)")
+    won = both.groupBy("user_id", "item_id").agg(
+        F.max(order).alias("_k"), F.max_by("rating", order).alias("rating"), F.max_by("line_no", order).alias("line_no"))
+    src = (F.col("_k") - F.floor(F.col("_k") / F.lit(2)) * F.lit(2)).cast("int")
+    return won.select("user_id", "item_id", "rating", F.floor(F.col("_k") / F.lit(2)).cast("long").alias("ts"),
+                      F.when(src == 1, "feed").otherwise("table").alias("source"), "line_no")
 
 
 @dataclass

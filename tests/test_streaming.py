@@ -67,3 +67,28 @@ def test_weekly_stats_match_batch(spark, data_dir, scratch):
                 .agg(F.count("*").alias("n"), F.countDistinct("user_id").alias("users")).collect()}
     assert got == expected
     assert len(staged) == 3
+
+
+def _merge_by_hand(table, feed):
+    best = {}
+    for u, i, r, t in table:
+        best[(u, i)] = ((t, 0, -1), (u, i, r, t, "table", None))
+    for ln, u, i, r, t in feed:
+        cand = ((t, 1, ln), (u, i, r, t, "feed", ln))
+        if (u, i) not in best or cand[0] > best[(u, i)][0]:
+            best[(u, i)] = cand
+    return sorted(v for _, v in best.values())
+
+
+def test_merge_matches_brute_force(spark):
+    table = [(1, 1, 3.0, 100), (1, 2, 4.0, 100), (2, 1, 2.0, 50), (3, 3, 1.0, -2**63), (4, 4, 5.0, 7)]
+    feed = [(10, 1, 1, 3.5, 100),          # same time as the table row: the feed wins
+            (11, 1, 2, 1.0, 90),           # late and older than the table row: no change
+            (12, 2, 1, 4.5, 60), (13, 2, 1, 1.5, 60),  # equal times in the feed: larger line_no wins
+            (14, 3, 3, 2.0, -2**63 + 1),   # near the smallest bigint time
+            (15, 5, 5, 4.0, 2**63 - 1)]    # a pair only the feed knows
+    t = spark.createDataFrame(table, "user_id bigint, item_id bigint, rating double, ts bigint")
+    f = spark.createDataFrame(feed, "line_no bigint, user_id bigint, item_id bigint, rating double, ts bigint")
+    got = sorted(tuple(r) for r in stream.merge_feed(t, f).select(
+        "user_id", "item_id", "rating", "ts", "source", "line_no").collect())
+    assert got == _merge_by_hand(table, feed)
