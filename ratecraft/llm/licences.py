@@ -49,7 +49,7 @@ def match_statements(found: DataFrame, templates: dict[str, list[str]], least_co
     """
     spark = found.sparkSession
     known = spark.createDataFrame([(name, t) for name, texts in templates.items() for t in texts], "licence string, statement string")
-    both = found.select(F.lit(None).cast("string").alias("licence"), "statement").distinct().unionByName(known)
+    both = found.select(F.lit("").alias("licence"), "statement").distinct().unionByName(known)
     words = both.select("licence", "statement", F.explode(_terms(F.col("statement"))).alias("term")).groupBy(
         "licence", "statement", "term").agg(F.count("*").alias("n"))
     words = Workspace(spark).checkpoint(words)
@@ -58,11 +58,10 @@ def match_statements(found: DataFrame, templates: dict[str, list[str]], least_co
         "term", (F.log(F.col("total") / F.col("df")) + 1.0).alias("idf"))
     vectors = words.join(rarity, "term").withColumn("w", F.col("n") * F.col("idf"))
     norms = vectors.groupBy("licence", "statement").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    unit = vectors.join(norms, (vectors["statement"] == norms["statement"]) & vectors["licence"].eqNullSafe(norms["licence"])).select(
-        vectors["licence"], vectors["statement"], "term", (F.col("w") / F.col("norm")).alias("w"))
-    model = F.broadcast(unit.filter("licence is not null").select(  # as large as the templates
+    unit = vectors.join(norms, ["licence", "statement"]).select("licence", "statement", "term", (F.col("w") / F.col("norm")).alias("w"))
+    model = F.broadcast(unit.filter("licence != ''").select(  # as large as the templates
         F.col("licence").alias("name"), F.col("statement").alias("template"), "term", F.col("w").alias("v")))
-    cosines = (unit.filter("licence is null").join(model, "term").groupBy("statement", "name", "template")
+    cosines = (unit.filter("licence = ''").join(model, "term").groupBy("statement", "name", "template")
                .agg(F.sum(F.col("w") * F.col("v")).alias("cosine")).filter(F.col("cosine") >= least_cosine))
     best = F.max(F.struct("cosine", "name"))
     return cosines.groupBy("statement").agg(best.alias("best")).select(

@@ -66,10 +66,11 @@ def sign(texts: pa.Array) -> pa.Array:
         hashes, _ = words(text)
         found = np.unique(shingles(hashes))
         contents.append(mix(shingles(hashes, len(hashes)) + np.uint64(len(hashes)))[0] if len(hashes) else 0)
-        key = places
-        for column in dart_signature(found, np.ones(len(found)), BANDS * BAND_ROWS).reshape(-1, BAND_ROWS).T:
+        signature = dart_signature(found, np.ones(len(found)), BANDS * BAND_ROWS).reshape(-1, BAND_ROWS)
+        key = places[:len(signature)]
+        for column in signature.T:
             key = mix(key + column)
-        bands.append(key.astype(np.int64) if len(found) else np.zeros(0, np.int64))
+        bands.append(key.astype(np.int64))
     ends = pa.array(np.cumsum([0, *map(len, bands)]), pa.int32())
     return pa.StructArray.from_arrays(
         [pa.array(np.array(contents, np.uint64).astype(np.int64)),

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm import byte_pairs, fingerprints, mixing, near_duplicates, token_counts
+from ratecraft.llm import (byte_pairs, fingerprints, language_model, mixing, near_duplicates, passages, quality,
+                            token_counts, vector_search)
 from ratecraft.session import table_path
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 TOKEN_LIMIT = 1024
+QUERY_EVERY = 50
+LEAST_QUALITY = 0.3
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,3 +58,33 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicates of each document, named by its smallest doc_id."""
     return near_duplicates.near_duplicate_classes(_read(spark, tables_dir, "documents")).select("doc_id", "class_id")
+
+
+def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words and more that documents share, by word numbers, with the document that keeps each."""
+    return passages.repeated_passages(_read(spark, tables_dir, "documents")).drop("row")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors to each fiftieth one."""
+    vectors = _read(spark, tables_dir, "embeddings")
+    return vector_search.nearest_vectors(vectors.filter(F.col("vec_id") % QUERY_EVERY == 0), vectors)
+
+
+def _remainder(n: int) -> Column:
+    """Remainder by ``n`` of the CRC-32 of a doc_id in decimal; 0 for null."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n, F.lit(0))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document, learned from four fifths of the labelled ones."""
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
+    net = quality.learn_quality(docs, _read(spark, tables_dir, "labels").filter(_remainder(5) != 0))
+    scored = docs.select("doc_id", (_remainder(5) == 0).alias("held_out"), quality.quality_score(F.col("text"), net).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of each document under a bigram model of six sevenths of them."""
+    docs = _read(spark, tables_dir, "documents")
+    return language_model.score_texts(docs.select("doc_id", "text", (_remainder(7) == 2).alias("held_out")))
