@@ -27,6 +27,11 @@ BAND_ROWS = 6
 LEAST_SIMILARITY = 0.8
 
 
+def _uniform(x: np.ndarray) -> np.ndarray:
+    """Hashes as numbers between 0 and 1."""
+    return ((x >> np.uint64(11)).astype(float) + 0.5) * 2.0 ** -53
+
+
 def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
     """Weighted min-hash of distinct 64-bit elements: ``size`` numbers, or none without elements."""
     if not len(elements):
@@ -38,21 +43,23 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int) -> np.n
     until = size * (np.log(size) + 4) / weights.sum()  # by then hardly ever a coordinate is without a dart
     signature = np.zeros(size, np.uint64)
     while True:
-        darts, times, left, now = [], [], room, np.zeros(len(regions))
-        dart = regions
-        while len(dart):
-            dart = mix(dart + np.uint64(0x632BE59BD9B4E019))
-            now = now - np.log(((dart >> np.uint64(11)).astype(float) + 0.5) * 2.0 ** -53)
-            early = now <= until
-            dart, now, left = dart[early], now[early], left[early]
-            height = (mix(dart ^ np.uint64(0xA5A5A5A5)) >> np.uint64(11)).astype(float) * 2.0 ** -53
-            hit = height < left
+        darts, times = [], []
+        block, number, now, open_ = int(until) + 2, 0, np.zeros(len(regions)), np.arange(len(regions))
+        while len(open_):  # the next few darts of each region that may have more in time
+            numbers = np.arange(number, number + block, dtype=np.uint64) * np.uint64(0x632BE59BD9B4E019)
+            dart = mix(regions[open_, None] + numbers)
+            time = now[:, None] - np.log(_uniform(dart)).cumsum(1)
+            hit = early = time <= until
+            if (room < 1).any():
+                hit = early & (_uniform(mix(dart ^ np.uint64(0xA5A5A5A5))) < room[open_, None])
             darts.append(dart[hit])
-            times.append(now[hit])
+            times.append(time[hit])
+            more = early[:, -1]
+            open_, now, number = open_[more], time[more, -1], number + block
         darts = np.concatenate(darts)[np.argsort(-np.concatenate(times), kind="stable")]
         coordinates = (mix(darts + np.uint64(1)) % np.uint64(size)).astype(np.int64)
         signature[coordinates] = darts  # the earliest is written last
-        if len(np.unique(coordinates)) == size:
+        if np.bincount(coordinates, minlength=size).all():
             return signature
         until *= 2
 
