@@ -35,8 +35,9 @@ _ID_BITS = 20
 _ID_MASK = (1 << _ID_BITS) - 1
 _POSITION_BITS = 32
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
-#: Entries that a worker remembers of each kind before it starts anew.
+#: Stretches and pre-tokens that a worker remembers before it starts anew.
 MEMO_ENTRIES = 300_000
+MEMO_PIECES = 1_200_000
 
 
 def int_bytes(values: list[int]) -> bytes:
@@ -168,28 +169,28 @@ class Encoder:
         for token, i in ids.items():
             self.slots[self.hash.slot(token)] = token, i
         self.memo: dict[str, bytes] = {}
-        self.pieces: dict[str, list[int]] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def _piece(self, piece: bytes) -> list[int]:
         token, i = self.slots[self.hash.slot(piece)]
         return [i] if token == piece else self.merger.encode(piece)
 
     def _stretch(self, stretch: str) -> bytes:
-        ids = []
+        out = []
         for piece in find_pieces(stretch):
             found = self.pieces.get(piece)
             if found is None:
-                found = self._piece(piece.encode())
+                found = int_bytes(self._piece(piece.encode()))
                 if len(piece) < 100:
                     self.pieces[piece] = found
-            ids += found
-        return int_bytes(ids)
+            out.append(found)
+        return b"".join(out)
 
     def encode(self, text: str) -> bytes:
         memo = self.memo
         if len(memo) > MEMO_ENTRIES:
             memo.clear()
-        if len(self.pieces) > MEMO_ENTRIES:
+        if len(self.pieces) > MEMO_PIECES:
             self.pieces.clear()
         out = []
         for stretch in find_stretches(text):

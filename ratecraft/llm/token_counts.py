@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratecraft.llm.byte_pairs import (MEMO_ENTRIES, PairMerger, find_pieces, find_stretches, int_bytes, int_lists,
-                                       leading_space)
+from ratecraft.llm.byte_pairs import (MEMO_ENTRIES, MEMO_PIECES, PairMerger, find_pieces, find_stretches, int_bytes,
+                                       int_lists, leading_space)
 
 MODEL_FILE = "byte_bpe_50k.json"
 _CONTRACTIONS = ("'re", "'ve", "'ll")
@@ -136,7 +136,7 @@ class PrefixCounter:
     def count(self, text: str) -> bytes:
         """Tokens in the first 0, 1, 2, ... characters of a text, as int32 bytes."""
         for known in (self.memo, self.pieces, self.follows):
-            if len(known) > MEMO_ENTRIES:
+            if len(known) > (MEMO_ENTRIES if known is self.memo else MEMO_PIECES // 2):
                 known.clear()
         out = [b"\0\0\0\0"]
         while text:
