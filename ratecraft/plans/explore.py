@@ -197,9 +197,15 @@ def top_item_weekly_trends(data: RatingData, k: int = 5, more_than: int = 1000)
 
 
 def top_item_trend_smooth(data: RatingData, span: float = 0.75, k: int = 5, more_than: int = 1000) -> DataFrame:
-    trends = top_item_weekly_trends(data, k, more_than).where(F.col("title").isNotNull())
-    series = trends.withColumns({"x": F.unix_seconds("week"), "y": F.col("mean_rating")})
-    return loess_at_points(series, span, by=["title"]).select("title", "week", "mean_rating", "smooth")
+    return smooth_by_title(top_item_weekly_trends(data, k, more_than), span)
+
+
+def smooth_by_title(trends: DataFrame, span: float = 0.75) -> DataFrame:
+    """Smooth the weekly means of each title; rows without a title are a series of their own."""
+    key = F.coalesce(F.concat(F.lit("="), "title"), F.lit(""))
+    series = trends.select(key.alias("key"), "week", "n", "mean_rating", F.unix_seconds("week").alias("x"), F.col("mean_rating").alias("y"))
+    title = F.when(F.col("key") != "", F.expr("substring(key, 2)"))
+    return loess_at_points(series, span, by=["key"]).select(title.alias("title"), "week", "mean_rating", "smooth")
 
 
 def weekday_profile(data: RatingData) -> DataFrame:

@@ -33,6 +33,8 @@ from ratecraft.session import run_concurrently
 # Effect keys in fitting order, with the names used in reports.
 PLAIN_STAGES = [("item_id", "item"), ("user_id", "user"), ("genres", "genre"),
                 ("year", "year"), ("weekday", "weekday")]
+#: Span of the weekly time effect where the test rows allow no choice.
+DEFAULT_SPAN = 0.75
 TUNED_STAGES = [("item_id", "item"), ("user_id", "user"), ("genres", "genre"), ("year", "year")]
 
 LAMBDA_GRID = grid(0.0, 10.0, 0.25)
@@ -241,13 +243,13 @@ class RatingModel:
 
     @cached_property
     def span(self) -> float:
+        """The best span, or ``DEFAULT_SPAN`` where no span could be scored."""
         span, _ = self.best_span
-        return span if span is not None else 0.75
+        return span if span is not None else DEFAULT_SPAN
 
     @cached_property
     def tuned_parameters(self) -> DataFrame:
-        span, span_rmse = self.best_span
-        rows = [("span", span, span_rmse)] + list(self.tuned[2])
+        rows = [("span", self.span, self.best_span[1])] + list(self.tuned[2])
         df = self.spark.createDataFrame(rows, "name string, value double, rmse double")
         return self.ws.write(df, "tuned_parameters")
 
@@ -275,9 +277,7 @@ class RatingModel:
     # ---- leaderboard
     @cached_property
     def best_span_effect(self) -> DataFrame:
-        span, _ = self.best_span
-        series = weekly_series(self.plain_rows, "r_weekday")
-        return time_effect_table(series, span if span is not None else 0.75)
+        return time_effect_table(weekly_series(self.plain_rows, "r_weekday"), self.span)
 
     def leaderboard(self) -> DataFrame:
         test = self.plain_rows.where(F.col("split") == TEST)
