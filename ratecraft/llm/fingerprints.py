@@ -62,15 +62,19 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     A null text counts as empty. Of rows that share a doc_id, the least text
     stands for the next document; a null id comes last in the order.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    links = next_documents(texts)
-    given = (texts.join(links, texts["doc_id"].eqNullSafe(links["giver"]))
-             .select("taker", F.struct(F.expr("left(text, cast(half as int))").alias("start"), branches(F.col("text")).alias("tree")).alias("next"))
-             .groupBy("taker").agg(F.min("next").alias("next")))
+    def key(doc_id: str) -> list[Column]:
+        """An id as two columns without nulls, by which all steps below are partitioned alike."""
+        return [F.coalesce(doc_id, F.lit(0)).alias("id"), F.isnull(doc_id).alias("no_id")]
+
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *key("doc_id"))
+    links = next_documents(texts).select(*key("giver"), "taker", "half")
+    given = (texts.join(links, ["id", "no_id"])
+             .select(*key("taker"), F.struct(F.expr("left(text, cast(half as int))").alias("start"), branches(F.col("text")).alias("tree")).alias("next"))
+             .groupBy("id", "no_id").agg(F.min("next").alias("next")))
     n_chars = F.length("text")
     edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 2) as int))"),
                       F.expr("left(next.start, cast(floor(length(text) / 2) as int))"))
-    trees = (texts.join(given, F.col("doc_id").eqNullSafe(F.col("taker")), "left")
+    trees = (texts.join(given, ["id", "no_id"], "left")
              .select("doc_id", n_chars.cast("long").alias("n_chars"), edited.alias("edited_text"),
                      branches(F.col("text")).alias("_tree"), F.col("next.tree").alias("_next"))
              .withColumn("_edited", branches(F.col("edited_text"))))
