@@ -110,11 +110,10 @@ def test_quality_learns_held_out_texts():
     assert 0 <= net.score(None) == net.score("") <= 1
 
 
-def test_language_model_is_normalised(spark):
+def test_language_model_counts_and_base_score(spark):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(12)]
     train = [" ".join(rng.choices(words, weights=range(1, 13), k=rng.randint(1, 15))) for _ in range(60)]
-    # after "w11" every training word, the end and one unknown word: the probabilities of all continuations add up to 1
     known = sorted({w for t in train for w in t.split()})
     tests = [f"w11 {w}" for w in [*known, "unseen"]] + ["w11", None]
     rows = [(i, t, False) for i, t in enumerate(train)] + [(1000 + i, t, True) for i, t in enumerate(tests)]
@@ -124,7 +123,6 @@ def test_language_model_is_normalised(spark):
     for i, text in enumerate(tests):
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in [*(text or "").split(), "</s>"])
         assert math.isclose(out[1000 + i]["base_score"], base) and out[1000 + i]["train_tokens"] == total
-    # score(w11 w end) = p(w11) p(w | w11) p(end | w); p(end | w) alone comes from a text that is only seen from w on
     assert out[1000 + len(known)]["n_known"] == 2 and all(r["score"] < 0 for r in out.values())
 
 
