@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratecraft.llm.components import connected_components
-from ratecraft.llm.shingles import mix, shingles, words
+from ratecraft.llm.shingles import distinct, mix, shingles, words
 from ratecraft.session import Workspace
 
 BANDS = 24
@@ -41,26 +41,24 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int) -> np.n
     level = np.arange(len(of)) - np.repeat(np.cumsum(units) - units, units)
     regions, room = mix(elements[of] + mix(level.astype(np.uint64))), weights[of] - level
     until = size * (np.log(size) + 4) / weights.sum()  # by then hardly ever a coordinate is without a dart
-    signature = np.zeros(size, np.uint64)
     while True:
-        darts, times = [], []
+        earliest = np.full(size, np.inf)
         block, number, now, open_ = int(until) + 2, 0, np.zeros(len(regions)), np.arange(len(regions))
         while len(open_):  # the next few darts of each region that may have more in time
             numbers = np.arange(number, number + block, dtype=np.uint64) * np.uint64(0x632BE59BD9B4E019)
             dart = mix(regions[open_, None] + numbers)
-            time = now[:, None] - np.log(_uniform(dart)).cumsum(1)
+            time = -np.log(_uniform(dart))
+            time[:, 0] += now
+            time = time.cumsum(1)  # summed dart by dart, so that a dart's time is the same in every document
             hit = early = time <= until
             if (room < 1).any():
                 hit = early & (_uniform(mix(dart ^ np.uint64(0xA5A5A5A5))) < room[open_, None])
-            darts.append(dart[hit])
-            times.append(time[hit])
+            coordinates = (mix(dart[hit] + np.uint64(1)) >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)
+            np.minimum.at(earliest, coordinates.astype(np.int64), time[hit])
             more = early[:, -1]
             open_, now, number = open_[more], time[more, -1], number + block
-        darts = np.concatenate(darts)[np.argsort(-np.concatenate(times), kind="stable")]
-        coordinates = (mix(darts + np.uint64(1)) % np.uint64(size)).astype(np.int64)
-        signature[coordinates] = darts  # the earliest is written last
-        if np.bincount(coordinates, minlength=size).all():
-            return signature
+        if earliest.max() <= until:
+            return earliest.view(np.uint64)  # a dart's time tells it from all others
         until *= 2
 
 
@@ -71,7 +69,7 @@ def sign(texts: pa.Array) -> pa.Array:
     places = np.arange(BANDS, dtype=np.uint64)
     for text in texts.to_pylist():
         hashes, _ = words(text)
-        found = np.unique(shingles(hashes))
+        found = distinct(shingles(hashes))
         contents.append(mix(shingles(hashes, len(hashes)) + np.uint64(len(hashes)))[0] if len(hashes) else 0)
         signature = dart_signature(found, np.ones(len(found)), BANDS * BAND_ROWS).reshape(-1, BAND_ROWS)
         key = places[:len(signature)]
@@ -86,7 +84,7 @@ def sign(texts: pa.Array) -> pa.Array:
 
 @lru_cache(64)
 def _distinct_shingles(text: str) -> np.ndarray:
-    return np.unique(shingles(words(text)[0]))
+    return distinct(shingles(words(text)[0]))
 
 
 @F.arrow_udf(T.DoubleType())
@@ -105,6 +103,20 @@ def row_id(docs: DataFrame) -> Column:
     return F.xxhash64(F.col("doc_id"), F.col("text"))
 
 
+def _similar_pairs(docs: DataFrame, signed: DataFrame, pairs: DataFrame, least_similarity: float) -> DataFrame:
+    """Those of the pairs (content, hub) whose texts are similar enough: a, b."""
+    work = Workspace(docs.sparkSession)
+    pairs = work.checkpoint(pairs.filter("content != hub").select(
+        F.least("content", "hub").alias("a"), F.greatest("content", "hub").alias("b")).distinct())
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
+    one = signed.groupBy("content").agg(F.min("row").alias("row")).join(needed, "content")
+    texts = work.checkpoint(docs.select(row_id(docs).alias("row"), "text").join(one, "row")
+                            .dropDuplicates(["row"]).select("content", "text"))
+    return (pairs.join(texts.select(F.col("content").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("content").alias("b"), F.col("text").alias("text_b")), "b")
+            .filter(similarity(F.col("text_a"), F.col("text_b")) >= least_similarity).select("a", "b"))
+
+
 def near_duplicate_classes(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """The class of near-duplicates that each document belongs to: row, doc_id, class_id, first.
 
@@ -118,25 +130,35 @@ def near_duplicate_classes(docs: DataFrame, least_similarity: float = LEAST_SIMI
     doc_id and text give one row. Columns other than doc_id and text are ignored.
 
     In each band's bucket, all members are compared with its smallest and its
-    largest one, so that the number of pairs grows with the members.
+    largest one, so that the number of pairs grows with the members. Buckets of
+    more than three texts that are then in several classes are compared again,
+    each time with another member, until this links nothing new.
     """
     work = Workspace(docs.sparkSession)
     signed = work.checkpoint(docs.select(row_id(docs).alias("row"), "doc_id", sign(F.col("text")).alias("s"))
                              .select("row", "doc_id", "s.*"))
     cells = signed.select("content", F.explode("bands").alias("band"))
     hubs = cells.groupBy("band").agg(F.min("content").alias("low"), F.max("content").alias("high")).filter("low < high")
-    pairs = (cells.join(hubs, "band").select("content", F.explode(F.array("low", "high")).alias("hub"))
-             .filter("content != hub").select(F.least("content", "hub").alias("a"), F.greatest("content", "hub").alias("b")).distinct())
-    pairs = work.checkpoint(pairs)
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    one = signed.groupBy("content").agg(F.min("row").alias("row")).join(needed, "content")
-    texts = work.checkpoint(docs.select(row_id(docs).alias("row"), "text").join(one, "row")
-                            .dropDuplicates(["row"]).select("content", "text"))
-    links = (pairs.join(texts.select(F.col("content").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(texts.select(F.col("content").alias("b"), F.col("text").alias("text_b")), "b")
-             .withColumn("similarity", similarity(F.col("text_a"), F.col("text_b")))
-             .filter(F.col("similarity") >= least_similarity).select("a", "b"))
-    roots = connected_components(links).select(F.col("node").alias("content"), "root")
+    shared = cells.join(hubs, "band").distinct()
+    pairs = shared.select("content", F.explode(F.array("low", "high")).alias("hub"))
+    links = work.checkpoint(_similar_pairs(docs, signed, pairs, least_similarity))
+    roots = work.checkpoint(connected_components(links))
+
+    middle = work.checkpoint(shared.filter("content not in (low, high)").select("content", "band"))
+    several = middle.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
+    middle = work.checkpoint(middle.join(several, "band"))
+    turn = 0
+    while True:
+        placed = middle.join(roots.withColumnRenamed("node", "content"), "content", "left").withColumn("root", F.coalesce("root", "content"))
+        hub = F.min(F.struct(F.xxhash64("content", F.lit(turn)), F.col("content").alias("hub"), F.col("root").alias("hub_root")))
+        mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), hub.alias("h")).filter("low < high")
+        pairs = placed.join(mixed.select("band", "h.hub", "h.hub_root"), "band").filter("root != hub_root").select("content", "hub")
+        new = work.checkpoint(_similar_pairs(docs, signed, pairs, least_similarity))
+        if new.isEmpty():
+            break
+        links, turn = links.union(new), turn + 1
+        roots = work.checkpoint(connected_components(links))
+    roots = roots.select(F.col("node").alias("content"), "root")
     rooted = work.checkpoint(signed.join(roots, "content", "left").select(
         "row", "doc_id", F.coalesce("root", "content").alias("root")))
     classes = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.min("row").alias("_first"))

@@ -54,3 +54,9 @@ def shingles(hashes: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     for i in range(n):
         total = total * np.uint64(_STEP) + hashes[i:len(hashes) - n + 1 + i]
     return mix(total)
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The distinct hashes in ascending order; sorting is faster here than what ``np.unique`` does."""
+    hashes = np.sort(hashes)
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])] if len(hashes) else hashes
