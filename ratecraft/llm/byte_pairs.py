@@ -31,8 +31,8 @@ find_stretches = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
 leading_space = re.compile(f"[{_SPACE}]*").match
 find_pieces = regex.compile(SPLIT_PATTERN).findall
 
-_ID_BITS = 20
-_ID_MASK = (1 << _ID_BITS) - 1
+ID_BITS = 20
+_ID_MASK = (1 << ID_BITS) - 1
 _POSITION_BITS = 32
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 #: Stretches and pre-tokens that a worker remembers before it starts anew.
@@ -102,20 +102,20 @@ class PairMerger:
 
     @staticmethod
     def pair(left: int, right: int) -> int:
-        return left << _ID_BITS | right
+        return left << ID_BITS | right
 
     @staticmethod
     def merge(priority: int, token: int) -> int:
-        return priority << _ID_BITS | token
+        return priority << ID_BITS | token
 
     @staticmethod
     def priority(merged: int) -> int:
-        return merged >> _ID_BITS
+        return merged >> ID_BITS
 
     def encode(self, piece: bytes) -> list[int]:
         find, n = self.pairs.get, len(piece)
         ids = [*map(self.byte_ids.__getitem__, piece)]
-        found = [find(left << _ID_BITS | right) for left, right in zip(ids, ids[1:])]  # merge of each token with the next
+        found = [find(left << ID_BITS | right) for left, right in zip(ids, ids[1:])]  # merge of each token with the next
         heap = [merged << _POSITION_BITS | i for i, merged in enumerate(found) if merged is not None]
         if not heap:
             return ids
@@ -134,12 +134,12 @@ class PairMerger:
             ids[j] = found[j] = found[i] = None
             if k < n:
                 before[k] = i
-                if (merged := find(token << _ID_BITS | ids[k])) is not None:
+                if (merged := find(token << ID_BITS | ids[k])) is not None:
                     found[i] = merged
                     heappush(heap, merged << _POSITION_BITS | i)
             h = before[i]
             if h >= 0:
-                found[h] = merged = find(ids[h] << _ID_BITS | token)
+                found[h] = merged = find(ids[h] << ID_BITS | token)
                 if merged is not None:
                     heappush(heap, merged << _POSITION_BITS | h)
         return [t for t in ids if t is not None]

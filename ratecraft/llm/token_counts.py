@@ -10,12 +10,13 @@ from __future__ import annotations
 import json
 from itertools import accumulate
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratecraft.llm.byte_pairs import (MEMO_ENTRIES, MEMO_PIECES, PairMerger, find_pieces, find_stretches, int_bytes,
+from ratecraft.llm.byte_pairs import (ID_BITS, MEMO_ENTRIES, MEMO_PIECES, PairMerger, find_pieces, find_stretches, int_bytes,
                                        int_lists, leading_space)
 
 MODEL_FILE = "byte_bpe_50k.json"
@@ -37,7 +38,10 @@ class PrefixCounter:
         vocabulary = model["model"]["vocab"]
         self.tokens = {bytes(letters[c] for c in token): i for token, i in vocabulary.items()}
         self.bytes = {i: token for token, i in self.tokens.items()}
-        self.longest = max(map(len, self.tokens))
+        self.endings = ahocorasick.Automaton()  # lists the tokens that end at each byte, longest first
+        for token, i in self.tokens.items():
+            self.endings.add_word(token.decode("latin-1"), (i, len(token)))
+        self.endings.make_automaton()
         pairs, self.split = {}, {}
         for priority, merge in enumerate(model["model"]["merges"]):
             left, right = merge if isinstance(merge, list) else merge.split(" ")
@@ -83,23 +87,22 @@ class PrefixCounter:
         known = self.pieces.get(piece)
         if known is not None:
             return known
-        data, find, follows, last, counts = piece.encode(), self.tokens.get, self.follows, [-1], [0]
-        for end in range(1, len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = find(data[start:end])
-                if token is None:
-                    continue
-                if start == 0:
-                    fits = self._is_whole(token)
-                else:
-                    pair = PairMerger.pair(last[start], token)
-                    fits = follows.get(pair)
-                    if fits is None:
-                        fits = follows[pair] = self._may_follow(last[start], token)
-                if fits:
-                    last.append(token)
-                    counts.append(counts[start] + 1)
-                    break
+        data = piece if piece.isascii() else piece.encode().decode("latin-1")  # a letter for each byte
+        follows, last, counts = self.follows, [-1], [0]
+        for end, (token, length) in self.endings.iter(data):
+            if end + 1 < len(last):
+                continue  # a longer token fits here
+            start = end + 1 - length
+            if start == 0:
+                fits = self._is_whole(token)
+            else:
+                pair = last[start] << ID_BITS | token
+                fits = follows.get(pair)
+                if fits is None:
+                    fits = follows[pair] = self._may_follow(last[start], token)
+            if fits:
+                last.append(token)
+                counts.append(counts[start] + 1)
         if len(data) > len(piece):
             counts = [counts[e] for e in accumulate((len(c.encode()) for c in piece), initial=0)]
         del counts[0]
@@ -113,10 +116,13 @@ class PrefixCounter:
         A cut text may split otherwise than the whole: white space at its end
         stays in one piece, and a cut contraction leaves its apostrophe alone.
         """
+        pieces = find_pieces(stretch)
+        if len(pieces) == 1 and stretch not in _CONTRACTIONS:
+            return self._piece(stretch)
         space = leading_space(stretch).end()
         out = list(self._piece(stretch[:space])) if space else []
         done, at = 0, 0
-        for piece in find_pieces(stretch):
+        for piece in pieces:
             counts = self._piece(piece)
             if piece in _CONTRACTIONS:
                 counts = [counts[0], 2, counts[2]]
@@ -125,24 +131,22 @@ class PrefixCounter:
         return out
 
     def _steps(self, stretch: str) -> bytes:
-        found = self.memo.get(stretch)
-        if found is None:
-            counts = self.stretch(stretch)
-            found = int_bytes([b - a for a, b in zip([0, *counts], counts)])
-            if len(stretch) < 100:
-                self.memo[stretch] = found
-        return found
+        counts = self.stretch(stretch)
+        steps = int_bytes([b - a for a, b in zip([0, *counts], counts)])
+        if len(stretch) < 100:
+            self.memo[stretch] = steps
+        return steps
 
     def count(self, text: str) -> bytes:
         """Tokens in the first 0, 1, 2, ... characters of a text, as int32 bytes."""
-        for known in (self.memo, self.pieces, self.follows):
-            if len(known) > (MEMO_ENTRIES if known is self.memo else MEMO_PIECES // 2):
-                known.clear()
-        out = [b"\0\0\0\0"]
+        for remembered in (self.memo, self.pieces, self.follows):
+            if len(remembered) > (MEMO_ENTRIES if remembered is self.memo else MEMO_PIECES // 2):
+                remembered.clear()
+        out, known = [b"\0\0\0\0"], self.memo.get
         while text:
             at, special = min(((i, s) for s in self.special if s and (i := text.find(s)) >= 0), default=(len(text), ""))
             stretches = find_stretches(text[:at])
-            out += map(self._steps, stretches)
+            out += [known(s) or self._steps(s) for s in stretches]
             if special:
                 before = stretches[-1] if stretches else ""
                 counts = self.stretch(before + special)  # as long as the special string is not whole, it is ordinary text
