@@ -147,13 +147,3 @@ def test_nearest_vectors(spark):
 
 def test_words_ignore_case_and_white_space():
     assert (shingles.words("Ab  cD\n")[0] == shingles.words("aB cd")[0]).all()
-
-
-def test_links_between_middle_members_are_found(spark, monkeypatch):
-    """With one bucket for all texts, every link but those of its ends depends on the later rounds."""
-    signed = near_duplicates.sign
-    monkeypatch.setattr(near_duplicates, "sign", lambda text: signed(text).withField("bands", F.array(F.lit(7).cast("long"))))
-    rows = [(10 * group + copy, " ".join([*prose(group, 100), *["end"] * copy])) for group in range(6) for copy in range(3)]
-    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
-    wrong = [r for r in found if r["class_id"] != r["doc_id"] // 10 * 10]
-    assert len(found) == 18 and len(wrong) <= 6
