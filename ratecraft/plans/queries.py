@@ -462,10 +462,14 @@ def kmeans_cluster_members(spark, tables_dir):
 
 # ---- the rating feed as a stream --------------------------------------------------
 
-def merge_rating_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+# ``job_dir`` is a shared folder that keeps a job's progress. Called again with
+# the same one, the job goes on after the last batch that it finished; without
+# one, it reads the feed from the start.
+
+def merge_rating_feed(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """Stream the feed in, then upsert it into the cleaned ratings; the merged table is written."""
     data = _data(spark, tables_dir)
-    out = data.ws.table_path("feed_stream")
+    out = job_dir or data.ws.table_path("feed_stream")
     stream.land_feed(spark, data.feed_path, out)
     merged = stream.merge_feed(data.clean, stream.landed_valid(spark, out))
     return data.ws.write(merged, "merged_ratings")
@@ -480,20 +484,20 @@ def frozen_model(model: RatingModel) -> stream.FrozenModel:
                               week_lo=span["lo"], week_hi=span["hi"])
 
 
-def score_feed_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_feed_ratings(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """Score every valid feed rating with the final model as the feed streams in."""
     model = _model(spark, tables_dir)
     model.fit_chains()
     frozen = frozen_model(model)
-    out = model.ws.table_path("scored_feed")
+    out = job_dir or model.ws.table_path("scored_feed")
     stream.score_feed(spark, model.data.feed_path, frozen, out)
     return stream.landed_scored(spark, out)
 
 
-def streaming_weekly_feed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_weekly_feed_stats(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
     """Running weekly count, mean rating and distinct raters of first deliveries of valid feed lines."""
     data = _data(spark, tables_dir)
-    out = data.ws.table_path("weekly_feed_stats")
+    out = job_dir or data.ws.table_path("weekly_feed_stats")
     stream.weekly_feed_stats(spark, data.feed_path, out)
     return stream.read_stats(spark, out)
 

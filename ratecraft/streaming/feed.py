@@ -13,9 +13,8 @@ twice, whatever the batch boundaries.
 * ``score_feed``: each valid row scored by a frozen model with stream-static
   joins to its effect tables.
 * ``weekly_feed_stats``: running weekly counts, means and distinct raters.
-  Re-delivered lines are dropped by the stream's de-duplication state; each
-  batch lands its rows partitioned by week and recomputes only the weeks it
-  touched, overwriting those partitions of the statistics table.
+  Each batch writes the first delivery of each of its lines; readers keep the
+  first of all batches, so neither row order nor batch borders matter.
 """
 
 from __future__ import annotations
@@ -46,17 +45,7 @@ def _batch_writer(root: str, writes):
     return run
 
 
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def _run(stream: DataFrame, func, checkpoint: str, available_now: bool = True):
-    spark = stream.sparkSession
-    # Exact de-duplication keeps one entry per distinct line; RocksDB holds such
-    # state off the JVM heap and spills to local disk, so it grows with the feed
-    # without growing executor memory. A provider chosen by the session stays.
-    if not spark.conf.get(STATE_STORE_CONF, None):
-        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
     writer = stream.writeStream.foreachBatch(func).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     query.awaitTermination()
@@ -174,37 +163,33 @@ def score_feed(spark: SparkSession, feed_path: str, model: FrozenModel, out: str
 
 
 SCORED_SCHEMA = "line_no bigint, user_id bigint, item_id bigint, rating double, prediction double, error double"
-STATS_SCHEMA = "week_s bigint, n bigint, mean_rating double, users bigint"
+DELIVERY_SCHEMA = ("line_hash string, delivery struct<line_no: bigint, valid: boolean, week_s: bigint, "
+                   "user_id: bigint, rating: double>")
 
 
-def weekly_feed_stats(spark: SparkSession, feed_path: str, out: str, files_per_trigger: int | None = None) -> None:
-    """Maintain ``out/stats`` (one row per week) from first deliveries of valid lines."""
-    stream = stream_feed(spark, feed_path, files_per_trigger)
-    first = stream.withColumn("_h", F.md5("line")).dropDuplicates(["_h"]).drop("_h")
-    parsed = classify_feed(first).where(F.col("reason").isNull())
-    rows = parsed.select("user_id", "rating", week_seconds("ts").alias("week_s"))
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """The delivery with the smallest line_no of each distinct line, valid or not."""
+    delivery = F.struct("line_no", F.col("reason").isNull().alias("valid"), week_seconds("ts").cast("long").alias("week_s"),
+                        "user_id", "rating")
+    return classify_feed(feed).groupBy(F.sha2("line", 256).alias("line_hash")).agg(F.min(delivery).alias("delivery"))
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.write.mode("overwrite").partitionBy("week_s").parquet(f"{out}/rows/batch={batch_id}")
-            touched = [r["week_s"] for r in batch.select("week_s").distinct().collect()]
-        finally:
-            batch.unpersist()
-        if not touched:
-            return
-        landed = spark.read.parquet(f"{out}/rows").where(F.col("week_s").isin(touched))
-        stats = landed.groupBy("week_s").agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating"),
-                                             F.count_distinct("user_id").alias("users"))
-        (stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("week_s").parquet(f"{out}/stats"))
 
-    _run(rows, per_batch, f"{out}/_checkpoint")
+def weekly_feed_stats(spark: SparkSession, feed_path: str, out: str, files_per_trigger: int | None = None) -> None:
+    """Stream the first deliveries of feed lines into ``out/first``; ``read_stats`` reports from them.
+
+    A batch neither reads nor rewrites what earlier ones wrote. Resumable from
+    ``out/_checkpoint``.
+    """
+    _run(stream_feed(spark, feed_path, files_per_trigger), _batch_writer(out, {"first": first_deliveries}), f"{out}/_checkpoint")
 
 
 def read_stats(spark: SparkSession, out: str) -> DataFrame:
-    stats = _read_landed(spark, f"{out}/stats", STATS_SCHEMA)
-    return stats.select(F.timestamp_seconds(F.col("week_s").cast("long")).alias("week"), "n", "mean_rating", "users")
+    """One row per week, from the first delivery of each line where that one is valid."""
+    landed = _read_landed(spark, f"{out}/first", DELIVERY_SCHEMA)
+    first = landed.groupBy("line_hash").agg(F.min("delivery").alias("d")).select("d.*").where("valid")
+    stats = first.groupBy("week_s").agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating"),
+                                        F.count_distinct("user_id").alias("users"))
+    return stats.select(F.timestamp_seconds("week_s").alias("week"), "n", "mean_rating", "users")
 
 
 def landed_scored(spark: SparkSession, out: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Feed streaming survives a stop and restart: no line lost, none applied twice."""
 
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from compare import compare
 from ratecraft.plans.reference_sql import INGEST_RATING_FEED_SQL
-from ratecraft.sources.feed import ingest_feed, read_feed
+from ratecraft.plans.queries import streaming_weekly_feed_stats
+from ratecraft.sources.feed import FEED_SCHEMA, ingest_feed, read_feed
 from ratecraft.sources.ratings import clean_ratings, read_ratings
 from ratecraft.streaming import feed as stream
 
@@ -69,6 +71,20 @@ def test_weekly_stats_match_batch(spark, data_dir, scratch):
     assert len(staged) == 3
 
 
+def test_first_delivery_counts_in_any_order(spark, scratch):
+    """A made-up line comes once before its own time, which is invalid, and again after it."""
+    early, late = datetime(2017, 1, 1), datetime(2017, 3, 1)
+    line, other = "1::2::3.5::1485900000", "4::2::4.0::1483000000"
+    rows = [(1, early, line), (2, late, line), (3, late, other), (4, late, other)]
+    for name, batches in {"one": [rows], "turned": [rows[::-1]], "split": [rows[1:3], rows[:1] + rows[3:]]}.items():
+        for batch in batches:
+            spark.createDataFrame(batch, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}/tables/rating_feed.parquet")
+            stats = streaming_weekly_feed_stats(spark, f"{scratch}/{name}/tables", f"{scratch}/{name}/job")
+        again = streaming_weekly_feed_stats(spark, f"{scratch}/{name}/tables", f"{scratch}/{name}/job")
+        assert [(r["n"], r["mean_rating"], r["users"]) for r in stats.collect()] == [(1, 4.0, 1)]
+        assert again.collect() == stats.collect()
+
+
 def _merge_by_hand(table, feed):
     best = {}
     for u, i, r, t in table:
