@@ -31,7 +31,7 @@ def _stable(data: RatingData, df: DataFrame) -> DataFrame:
 # ---- volumes and rankings -------------------------------------------------
 
 def rating_distribution(data: RatingData) -> DataFrame:
-    counts = data.wide.groupBy("rating").agg(F.count("*").alias("n"))
+    counts = data.wide_once.groupBy("rating").agg(F.count("*").alias("n"))
     total = F.sum("n").over(Window.partitionBy())
     return counts.select("rating", "n", (F.col("n") / total).alias("share"))
 
@@ -50,7 +50,7 @@ def activity_histogram(data: RatingData, bins: int = 30) -> DataFrame:
 
 
 def _title_counts(data: RatingData) -> DataFrame:
-    return (data.wide.where(F.col("title").isNotNull())
+    return (data.wide_once.where(F.col("title").isNotNull())
             .groupBy("title").agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating")))
 
 
@@ -69,7 +69,7 @@ def rated_titles(data: RatingData, more_than: int = 1000, k: int = 10, best: boo
 
 
 def genre_set_volume(data: RatingData, more_than: int = 1000, k: int = 25, largest: bool = True) -> DataFrame:
-    sets = (data.wide.where(F.col("genres").isNotNull())
+    sets = (data.wide_once.where(F.col("genres").isNotNull())
             .groupBy("genres").agg(F.count("*").alias("n"))
             .where(F.col("n") > more_than))
     return top_k_with_ties(sets, "n", k, largest=largest)
@@ -86,17 +86,17 @@ def _interval(df: DataFrame, key: str, at_least: int, z: float) -> DataFrame:
 
 
 def genre_set_intervals(data: RatingData, at_least: int = 1000, z: float = 2.0) -> DataFrame:
-    return _interval(data.wide.where(F.col("genres").isNotNull()), "genres", at_least, z)
+    return _interval(data.wide_once.where(F.col("genres").isNotNull()), "genres", at_least, z)
 
 
 def _tag_rows(data: RatingData) -> DataFrame:
-    return (data.wide.where(F.col("genres").isNotNull())
+    return (data.wide_once.where(F.col("genres").isNotNull())
             .select(F.explode(split_tags("genres")).alias("tag"), "rating"))
 
 
 def tag_volume(data: RatingData) -> DataFrame:
     """Ratings per tag; counted per genre set first, then spread over its tags."""
-    per_set = data.wide.where(F.col("genres").isNotNull()).groupBy("genres").agg(F.count("*").alias("c"))
+    per_set = data.wide_once.where(F.col("genres").isNotNull()).groupBy("genres").agg(F.count("*").alias("c"))
     per_tag = (per_set.select(F.explode(split_tags("genres")).alias("tag"), "c")
                .groupBy("tag").agg(F.sum("c").alias("n")))
     return positions(per_tag, [F.col("n").desc(), F.col("tag").asc()])
@@ -144,7 +144,7 @@ def releases_per_year(data: RatingData, since: int = 1920, span: float = 0.12) -
 
 
 def median_ratings_per_item_by_year(data: RatingData) -> DataFrame:
-    per_item = data.wide.groupBy("item_id", "year").agg(F.count("*").alias("c"))
+    per_item = data.wide_once.groupBy("item_id", "year").agg(F.count("*").alias("c"))
     return per_item.groupBy("year").agg(F.count("*").alias("items"),
                                         F.median("c").cast("double").alias("median_n"))
 
@@ -171,7 +171,7 @@ def rating_by_velocity(data: RatingData, since: int = 1993, as_of: int = VELOCIT
 # ---- over time --------------------------------------------------------------
 
 def weekly_rating_trend(data: RatingData) -> DataFrame:
-    return data.wide.groupBy("week").agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating"))
+    return data.wide_once.groupBy("week").agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating"))
 
 
 def loess_smooth(data: RatingData, span: float = 0.75) -> DataFrame:
@@ -180,7 +180,7 @@ def loess_smooth(data: RatingData, span: float = 0.75) -> DataFrame:
 
 
 def monthly_rating_trend(data: RatingData, span: float = 0.75) -> DataFrame:
-    per = (data.wide.groupBy(month_seconds("ts").alias("x"))
+    per = (data.wide_once.groupBy(month_seconds("ts").alias("x"))
            .agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating")))
     series = per.withColumn("y", F.col("mean_rating"))
     return loess_at_points(series, span).select(F.timestamp_seconds("x").alias("month"), "n", "mean_rating",
@@ -210,18 +210,18 @@ def smooth_by_title(trends: DataFrame, span: float = 0.75) -> DataFrame:
 
 def weekday_profile(data: RatingData) -> DataFrame:
     from ratecraft.functions.calendar import day_number
-    return (data.wide.groupBy("weekday", day_number("ts").alias("day_no"))
+    return (data.wide_once.groupBy("weekday", day_number("ts").alias("day_no"))
             .agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating")))
 
 
 def user_activity(data: RatingData, unit: str = "week") -> DataFrame:
     period = week_seconds("ts") if unit == "week" else month_seconds("ts")
-    return (data.wide.groupBy("user_id", F.timestamp_seconds(period).alias(unit))
+    return (data.wide_once.groupBy("user_id", F.timestamp_seconds(period).alias(unit))
             .agg(F.count("*").alias("freq"), F.avg("rating").alias("average")))
 
 
 def user_mean_histogram(data: RatingData, at_least: int = 100, bins: int = 30) -> DataFrame:
-    users = (data.wide.groupBy("user_id").agg(F.count("*").alias("n"), F.avg("rating").alias("mean"))
+    users = (data.wide_once.groupBy("user_id").agg(F.count("*").alias("n"), F.avg("rating").alias("mean"))
              .where(F.col("n") >= at_least))
     return histogram(users, "mean", bins)
 
@@ -364,7 +364,7 @@ def holdout_hash(seed: int = 1):
 
 def spline_trend(data: RatingData, basis: int = 10, points: int = 80) -> DataFrame:
     """Penalised spline of the weekly mean rating, with a 95% band on an 80-point grid."""
-    weekly = data.wide.groupBy(week_seconds("ts").alias("x")).agg(F.avg("rating").alias("y"))
+    weekly = data.wide_once.groupBy(week_seconds("ts").alias("x")).agg(F.avg("rating").alias("y"))
     fit = spline.spline_trend(weekly.withColumn("series", F.lit("weekly_mean_rating")), "x", "y",
                               by=["series"], basis=basis, points=points)
     return fit.select("series", "point", F.timestamp_seconds(F.col("x").cast("long")).alias("at"),

@@ -87,6 +87,13 @@ class RatingData:
     def wide(self) -> DataFrame:
         return self.ws.write(widen(self.clean, self.items), "wide_ratings")
 
+    @property
+    def wide_once(self) -> DataFrame:
+        """The wide table for a job that reads it once: nothing is written, and only needed columns are scanned."""
+        if "wide" in self.__dict__:
+            return self.wide
+        return widen(clean_ratings(self.raw_ratings), parse_catalogue(self.raw_lines))
+
     # split labels
     def _stage(self, rows: DataFrame, p: float) -> DataFrame:
         # The hold-out is written before the repair reads it in several branches.

@@ -363,6 +363,12 @@ def final_validation_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.final_validation()
 
 
+def scored_validation_error(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation RMSE over the rows that the development refit can score, with the others counted."""
+    _, _, _, scored = _fitted(spark, tables_dir).final_fit
+    return scored.agg(*monitoring.error_columns())
+
+
 def rating_model_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, split, compare, tune, refit and report validation error, from the raw tables."""
     m = _model(spark, tables_dir)

@@ -5,6 +5,7 @@ import math
 import pytest
 
 from ratecraft.plans.monitoring import error_by_activity, error_by_week
+from ratecraft.plans.prepare import RatingData
 
 
 def test_error_by_activity_bands_users(spark):
@@ -27,3 +28,11 @@ def test_error_by_week_keeps_unscored_weeks(spark):
     rows = sorted(error_by_week(scored).collect(), key=lambda r: r["week"])
     assert [(r["n"], r["unscored"]) for r in rows] == [(2, 0), (1, 1)]
     assert rows[0]["rmse"] == pytest.approx(1.0) and rows[1]["rmse"] is None
+
+
+def test_single_pass_jobs_write_no_fact_table(spark, data_dir):
+    """A lazy wide table gives the same rows as the written one, straight from the raw tables."""
+    data = RatingData(spark, f"{data_dir}/sf0.001")
+    lazy = data.wide_once
+    assert lazy.inputFiles() and not any("ratecraft-run" in f for f in lazy.inputFiles())
+    assert sorted(map(tuple, lazy.collect()), key=str) == sorted(map(tuple, data.wide.collect()), key=str)
