@@ -147,6 +147,8 @@ def smooth_band(series: DataFrame, span: float = 0.75, by: list[str] | None = No
     The residual scale is ``sqrt(RSS / (n - trace))`` from the fit at the
     series points, and a grid value's standard error is that scale times the
     norm of its influence weights. A normal quantile stands in for Student's t.
+    ``support`` is the number of series points nearer to a grid point than to
+    the others; where it is 0, the curve bridges a gap in the series.
     """
     g = _groups(by)
     gg = g if g else ["_g"]
@@ -164,13 +166,12 @@ def smooth_band(series: DataFrame, span: float = 0.75, by: list[str] | None = No
     scale = resid.select(*gg, F.sqrt(F.col("_rss") / F.when(F.col("_n") - F.col("_trace") > 0,
                                                              F.col("_n") - F.col("_trace"))).alias("_sigma"))
     at_grid = loess(src, grid.select(*gg, "x0"), span, gg, x=x, y=y, with_influence=True)
-    out = (grid.join(at_grid, gg + ["x0"], "left").join(scale, gg, "left")
+    place = F.when(F.col("_hi") > F.col("_lo"), F.round((F.col(x) - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * (points - 1))).otherwise(0)
+    near = (src.where(F.col(y).isNotNull()).join(F.broadcast(ranges), gg).groupBy(*gg, place.cast("int").alias("_j"))
+            .agg(F.count("*").alias("_near")))
+    out = (grid.join(at_grid, gg + ["x0"], "left").join(scale, gg, "left").join(near, gg + ["_j"], "left")
            .withColumn("se", F.col("_sigma") * F.col("norm"))
            .select(*g, F.col("_j").cast("int").alias("point"), F.col("x0").alias("x"), F.col("fit").alias("smooth"),
                    "se", (F.col("fit") - level_z * F.col("se")).alias("lower"),
-                   (F.col("fit") + level_z * F.col("se")).alias("upper")))
+                   (F.col("fit") + level_z * F.col("se")).alias("upper"), F.coalesce("_near", F.lit(0)).alias("support")))
     return out
-
-
-def span_column(values: list[float]) -> Column:
-    return F.explode(F.array(*[F.lit(float(v)) for v in values]))

@@ -7,7 +7,7 @@ and smooths run on aggregated series (one point per week, month or year).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratecraft.functions.calendar import month_seconds, week_seconds
@@ -17,7 +17,7 @@ from ratecraft.operators.histogram import histogram
 from ratecraft.operators.loess import loess_at_points, smooth_band
 from ratecraft.operators.quantile import exact_quantiles
 from ratecraft.operators.ranking import positions, top_k_with_ties
-from ratecraft.operators.split import QUANTILES, order_hash, strata_table
+from ratecraft.operators.split import QUANTILES, strata_table
 from ratecraft.plans.prepare import TEST_SHARE, VALIDATION_SHARE, RatingData
 
 VELOCITY_AS_OF = 2018
@@ -75,23 +75,25 @@ def genre_set_volume(data: RatingData, more_than: int = 1000, k: int = 25, large
     return top_k_with_ties(sets, "n", k, largest=largest)
 
 
-def _interval(df: DataFrame, key: str, at_least: int, z: float) -> DataFrame:
-    g = (df.groupBy(key).agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating"),
-                             F.stddev_samp("rating").alias("sd"))
-         .where(F.col("n") >= at_least)
-         .withColumn("se", F.col("sd") / F.sqrt(F.col("n")))
-         .withColumns({"lower": F.col("mean_rating") - z * F.col("se"),
-                       "upper": F.col("mean_rating") + z * F.col("se")}))
-    return positions(g, [F.col("mean_rating").asc(), F.col(key).asc()])
+def _rating_sums(data: RatingData) -> DataFrame:
+    """``genres, n, total, squares`` of the ratings of each genre set."""
+    return (data.wide_once.where(F.col("genres").isNotNull()).groupBy("genres")
+            .agg(F.count("*").alias("n"), F.sum("rating").alias("total"), F.sum(F.col("rating") * F.col("rating")).alias("squares")))
 
 
-def genre_set_intervals(data: RatingData, at_least: int = 1000, z: float = 2.0) -> DataFrame:
-    return _interval(data.wide_once.where(F.col("genres").isNotNull()), "genres", at_least, z)
+def _intervals(sums: DataFrame, key: str, at_least: int, z: float) -> DataFrame:
+    """Mean rating with ``z`` standard errors on both sides, from sums that are exact for half stars."""
+    n, mean = F.col("n"), F.col("mean_rating")
+    variance = F.when(n > 1, F.greatest(F.col("squares") - F.col("total") * F.col("total") / n, F.lit(0.0)) / (n - 1))
+    g = (sums.where(n >= at_least)
+         .select(key, "n", (F.col("total") / n).alias("mean_rating"), F.sqrt(variance).alias("sd"))
+         .withColumn("se", F.col("sd") / F.sqrt(n))
+         .withColumns({"lower": mean - z * F.col("se"), "upper": mean + z * F.col("se")}))
+    return positions(g, [mean.asc(), F.col(key).asc()])
 
 
-def _tag_rows(data: RatingData) -> DataFrame:
-    return (data.wide_once.where(F.col("genres").isNotNull())
-            .select(F.explode(split_tags("genres")).alias("tag"), "rating"))
+def genre_set_intervals(data: RatingData, at_least: int = 1000, z: float = 2.0) -> DataFrame:
+    return _intervals(_rating_sums(data), "genres", at_least, z)
 
 
 def tag_volume(data: RatingData) -> DataFrame:
@@ -103,7 +105,10 @@ def tag_volume(data: RatingData) -> DataFrame:
 
 
 def tag_intervals(data: RatingData, at_least: int = 1000, z: float = 2.0) -> DataFrame:
-    return _interval(_tag_rows(data), "tag", at_least, z)
+    """Summed per genre set first, then spread over its tags."""
+    spread = _rating_sums(data).select(F.explode(split_tags("genres")).alias("tag"), "n", "total", "squares")
+    sums = spread.groupBy("tag").agg(*[F.sum(c).alias(c) for c in ["n", "total", "squares"]])
+    return _intervals(sums, "tag", at_least, z)
 
 
 def catalogue_cardinalities(data: RatingData) -> DataFrame:
@@ -130,7 +135,7 @@ def catalogue_tag_counts(data: RatingData) -> DataFrame:
 
 def orphan_ratings(data: RatingData) -> DataFrame:
     orphans = data.clean.join(data.items.select("item_id"), "item_id", "left_anti")
-    return orphans.groupBy("item_id").agg(F.count("*").alias("n"), F.count_distinct("user_id").alias("users"),
+    return orphans.groupBy("item_id").agg(F.count("*").alias("n"), F.count("user_id").alias("users"),
                                           F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
@@ -235,7 +240,7 @@ def smooth_trend_band(data: RatingData, span: float = 0.75, points: int = 80) ->
               .unionByName(monthly.withColumn("series", F.lit("monthly_mean_rating"))))
     band = smooth_band(series, span, by=["series"], points=points)
     return band.select("series", "point", F.timestamp_seconds(F.col("x").cast("long")).alias("at"),
-                       "smooth", "se", "lower", "upper")
+                       "smooth", "se", "lower", "upper", "support")
 
 
 # ---- profile and samples ------------------------------------------------------
@@ -328,50 +333,50 @@ def coverage_repair_labels(data: RatingData) -> DataFrame:
 APPROX_QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 
-def approx_distinct_raters(data: RatingData, rsd: float = 0.01) -> DataFrame:
-    raw = data.raw_ratings
-    per = raw.groupBy("item_id").agg(F.count("*").alias("n"),
-                                     F.approx_count_distinct("user_id", rsd).alias("raters"))
+def _about_distinct(column: str, log2_registers: int = 14) -> Column:
+    """Distinct values within about 1%, by a sketch that stays small for groups with few."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, log2_registers))
+
+
+def approx_distinct_raters(data: RatingData) -> DataFrame:
+    per = data.raw_ratings.groupBy("item_id").agg(F.count("*").alias("n"), _about_distinct("user_id").alias("raters"))
     return per.select("item_id", "n", F.least(F.col("raters"), F.col("n")).cast("bigint").alias("raters"))
 
 
-def approx_rating_quantiles(data: RatingData, accuracy: int = 10_000) -> DataFrame:
+def approx_rating_quantiles(data: RatingData) -> DataFrame:
+    """Percentiles of the rating and of the ratings per user.
+
+    Both have few distinct values, which are counted first; the ranks within
+    those counts are exact.
+    """
     raw = data.raw_ratings
-    qs = F.array(*[F.lit(q) for q in APPROX_QUANTILES])
-    rating = raw.where(F.col("rating").isNotNull()).agg(
-        F.count("*").alias("n"), F.percentile_approx("rating", qs, accuracy).alias("v"))
-    users = raw.groupBy("user_id").agg(F.count("*").cast("double").alias("c")).agg(
-        F.count("*").alias("n"), F.percentile_approx("c", qs, accuracy).alias("v"))
-    q_list = F.array(*[F.lit(q) for q in APPROX_QUANTILES])
-
-    def long(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.lit(name).alias("measure"), "n",
-                         F.explode(F.arrays_zip(q_list.alias("q"), F.col("v").alias("value"))).alias("z")) \
-            .select("measure", F.col("z.q").alias("q"), F.col("n").cast("bigint"),
-                    F.col("z.value").cast("double").alias("value"))
-    return long(rating, "rating").unionByName(long(users, "user_count"))
-
-
-def approx_weekly_raters(data: RatingData, rsd: float = 0.01) -> DataFrame:
+    rating = raw.where(F.col("rating").isNotNull()).groupBy(F.col("rating").alias("value"))
+    users = raw.groupBy("user_id").agg(F.count("*").cast("double").alias("value")).groupBy("value")
+    counts = (rating.agg(F.count("*").alias("c")).withColumn("measure", F.lit("rating"))
+              .unionByName(users.agg(F.count("*").alias("c")).withColumn("measure", F.lit("user_count"))))
+    of = Window.partitionBy("measure")
+    ranked = counts.select("measure", "value", F.sum("c").over(of.orderBy("value")).alias("rank"), F.sum("c").over(of).alias("n"))
+    return (ranked.withColumn("q", F.explode(F.array(*[F.lit(q) for q in APPROX_QUANTILES])))
+            .where(F.col("rank") >= F.ceil(F.col("q") * F.col("n")))
+            .groupBy("measure", "q").agg(F.first("n").alias("n"), F.min("value").alias("value")))
+
+
+def approx_weekly_raters(data: RatingData) -> DataFrame:
     raw = data.raw_ratings.where(F.col("ts").isNotNull())
     return (raw.groupBy(F.timestamp_seconds(week_seconds("ts")).alias("week"))
-            .agg(F.count("*").alias("n"), F.approx_count_distinct("user_id", rsd).alias("users")))
-
-
-def holdout_hash(seed: int = 1):
-    return order_hash(seed)
+            .agg(F.count("*").alias("n"), _about_distinct("user_id").alias("users")))
 
 
-def spline_trend(data: RatingData, basis: int = 10, points: int = 80) -> DataFrame:
-    """Penalised spline of the weekly mean rating, with a 95% band on an 80-point grid."""
+def spline_trend(data: RatingData, basis: int = 12, points: int = 80) -> DataFrame:
+    """Penalised spline of the weekly mean rating, with a 95% band on 80 points that follow the data."""
     weekly = data.wide_once.groupBy(week_seconds("ts").alias("x")).agg(F.avg("rating").alias("y"))
     fit = spline.spline_trend(weekly.withColumn("series", F.lit("weekly_mean_rating")), "x", "y",
                               by=["series"], basis=basis, points=points)
     return fit.select("series", "point", F.timestamp_seconds(F.col("x").cast("long")).alias("at"),
-                      "smooth", "se", "lower", "upper")
+                      "smooth", "se", "lower", "upper", "support")
 
 
-def user_frequency_trend(data: RatingData, basis: int = 10, points: int = 80) -> DataFrame:
+def user_frequency_trend(data: RatingData, basis: int = 12, points: int = 80) -> DataFrame:
     """Mean rating of a user-period against the user's number of ratings in it, per week and month.
 
     Fitted on every (user, period) pair, so the input grows with the data;
@@ -381,4 +386,4 @@ def user_frequency_trend(data: RatingData, basis: int = 10, points: int = 80) ->
     monthly = user_activity(data, "month").select(F.lit("month").alias("unit"), "freq", "average")
     fit = spline.spline_trend(weekly.unionByName(monthly), "freq", "average", by=["unit"],
                               basis=basis, points=points)
-    return fit.select("unit", "point", F.col("x").alias("freq"), "smooth", "se", "lower", "upper")
+    return fit.select("unit", "point", F.col("x").alias("freq"), "smooth", "se", "lower", "upper", "support")

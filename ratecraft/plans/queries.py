@@ -458,12 +458,12 @@ def cluster_members(spark, tables_dir):
 
 def kmeans_item_clusters(spark, tables_dir):
     core = _Core(spark, tables_dir)
-    return cluster.kmeans_items(core.centered(), checkpoint=core.ws.checkpoint)
+    return cluster.kmeans_items(core.centered())
 
 
 def kmeans_cluster_members(spark, tables_dir):
     core = _Core(spark, tables_dir)
-    return cluster.members(cluster.kmeans_items(core.centered(), checkpoint=core.ws.checkpoint), core.titles())
+    return cluster.members(cluster.kmeans_items(core.centered()), core.titles())
 
 
 # ---- the rating feed as a stream --------------------------------------------------

@@ -49,3 +49,24 @@ def test_band_and_spline_follow_a_line(spark):
     assert len(fit) == 10
     for r in fit:
         assert r["smooth"] == pytest.approx(2 * r["x"] + 1, abs=0.2) and r["se"] >= 0
+
+
+def test_stray_times_leave_the_spline_as_it_is(spark):
+    day = 86400.0
+    rows = [(9000 * day + 7 * day * i, float(np.sin(i / 60))) for i in range(800)]
+    stray = [(0.0, 1.0), (24900 * day, -1.0)]
+    plain, strayed = (spline_trend(spark.createDataFrame(r, "x double, y double"), "x", "y").collect() for r in (rows, rows + stray))
+    inside = [r for r in strayed if rows[20][0] <= r["x"] <= rows[-20][0]]
+    assert len(inside) > 70
+    near = np.interp([r["x"] for r in inside], [r["x"] for r in plain], [r["smooth"] for r in plain])
+    assert np.abs(near - [r["smooth"] for r in inside]).max() < 0.1
+    assert min(r["support"] for r in inside) > 10 > strayed[0]["support"]
+
+
+def test_spline_resolves_small_counts(spark):
+    # Nearly all values of x are between 1 and 10; y bends at 4.
+    rows = [(float(x), float(min(x, 4))) for x in range(1, 11) for _ in range(100 // x)] + [(216.0, 4.0)]
+    fit = spline_trend(spark.createDataFrame(rows, "x double, y double"), "x", "y").collect()
+    small = [r for r in fit if r["x"] <= 10]
+    assert len(small) > 60
+    assert all(abs(r["smooth"] - min(r["x"], 4)) < 0.25 for r in small)
