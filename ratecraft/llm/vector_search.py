@@ -20,7 +20,7 @@ from ratecraft.session import Workspace
 
 TABLES = 8
 PROBES = 12
-#: Most vectors, on average, that one block holds of a bucket in which all vectors lie.
+#: Most vectors, on average, that one block holds; larger buckets are split.
 BLOCK_VECTORS = 16_384
 
 
@@ -62,7 +62,7 @@ def _buckets(vector: Column, tables: int, probes: int) -> Column:
     return find(vector)
 
 
-_PAIR = T.StructType().add("query", T.LongType()).add("content", T.LongType()).add("score", T.DoubleType())
+_PAIR = T.StructType().add("query", T.LongType()).add("content", T.LongType()).add("least_id", T.LongType()).add("score", T.DoubleType())
 
 
 def _best_of_blocks(k: int) -> Callable[[Column, Column], Column]:
@@ -82,9 +82,10 @@ def _best_of_blocks(k: int) -> Callable[[Column, Column], Column]:
                 for row, scores in zip(rows, a @ b.T):
                     near = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
                     near = near[np.lexsort((smallest[near], -scores[near]))][:k]
-                    found += [{"query": query[row].as_py(), "content": int(numbers[i]), "score": float(scores[i])} for i in near]
+                    found += [{"query": query[row].as_py(), "content": int(numbers[i]), "least_id": int(smallest[i]), "score": float(scores[i])}
+                              for i in near]
             out.append(found)
-        return pa.array(out, pa.list_(pa.struct([("query", pa.int64()), ("content", pa.int64()), ("score", pa.float64())])))
+        return pa.array(out, pa.list_(pa.struct([("query", pa.int64()), ("content", pa.int64()), ("least_id", pa.int64()), ("score", pa.float64())])))
 
     return best
 
@@ -94,6 +95,18 @@ def _first(df: DataFrame, group: list[str], order: list[Column], n: int) -> Data
     return df.withColumn("_n", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).filter(F.col("_n") <= n).drop("_n")
 
 
+def _blocks(placed: DataFrame, number: str, columns: list[str], name: str) -> DataFrame:
+    """The rows of each bucket as one list, or as several where there are many: bucket, ``name``.
+
+    ``placed`` has an array of ``buckets`` for each row. There are only so many
+    buckets as the tables have signed axes, so their sizes are broadcast.
+    """
+    sizes = placed.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(
+        F.ceil(F.count("*") / BLOCK_VECTORS).alias("parts"))
+    rows = placed.select(F.explode("buckets").alias("bucket"), *columns).join(F.broadcast(sizes), "bucket")
+    return rows.groupBy("bucket", F.pmod(number, "parts").alias("part")).agg(F.collect_list(F.struct(*columns)).alias(name)).drop("part")
+
+
 def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5, tables: int = TABLES, probes: int = PROBES) -> DataFrame:
     """The ``k`` nearest vectors found for each query: query_id, rank, vec_id, score.
 
@@ -117,28 +130,26 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 5, tables:
     rows = usable(vectors).distinct()
     parts = rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(64)))  # so that no task ranks all copies of one vector
     firsts = _first(_first(parts, ["content", "part"], [F.col("vec_id")], k + 1), ["content"], [F.col("vec_id")], k + 1)
-    groups = work.checkpoint(firsts.groupBy("content").agg(F.first("v").alias("v"), F.array_sort(F.collect_list("vec_id")).alias("ids")))
+    groups = firsts.groupBy("content").agg(F.first("v").alias("v"), F.array_sort(F.collect_list("vec_id")).alias("ids"))
+    groups = work.checkpoint(groups.withColumn("buckets", _buckets(F.col("v"), tables, 1)))
     asked = work.checkpoint(usable(queries).select("vec_id", "content").distinct())
-    wanted = work.checkpoint(groups.join(asked.select("content").distinct(), "content").select(F.col("content").alias("query"), F.col("v").alias("q")))
-
-    n_parts = groups.count() // BLOCK_VECTORS + 1
+    wanted = groups.join(asked.select("content").distinct(), "content").select(F.col("content").alias("query"), F.col("v").alias("q"))
+    wanted = work.checkpoint(wanted.withColumn("buckets", _buckets(F.col("q"), tables, probes)))
 
     def compared(asked: DataFrame, placed: DataFrame) -> DataFrame:
         """The nearest groups of each query among those in its buckets: query, ids, score."""
-        left = asked.groupBy("bucket", F.pmod("query", F.lit(n_parts)).alias("part")).agg(F.collect_list(F.struct("query", "q")).alias("left"))
-        right = placed.groupBy("bucket", F.pmod("content", F.lit(n_parts)).alias("part")).agg(
-            F.collect_list(F.struct("content", "least_id", "v")).alias("right"))
-        blocks = left.drop("part").join(right.drop("part"), "bucket")
+        blocks = _blocks(asked, "query", ["query", "q"], "left").join(
+            _blocks(placed, "content", ["content", "least_id", "v"], "right"), "bucket")
         best = blocks.select(F.explode(_best_of_blocks(k + 1)(F.col("left"), F.col("right"))).alias("p")).select("p.*")
-        best = best.groupBy("query", "content").agg(F.max("score").alias("score")).join(groups.select("content", "ids"), "content")
-        return _first(best, ["query"], [F.col("score").desc(), F.element_at("ids", 1)], k + 1).select("query", "ids", "score")
+        best = best.groupBy("query", "content", "least_id").agg(F.max("score").alias("score"))
+        best = _first(best, ["query"], [F.col("score").desc(), F.col("least_id")], k + 1)
+        return best.join(groups.select("content", "ids"), "content").select("query", "ids", "score")
 
-    vectors_ = groups.select("content", F.element_at("ids", 1).alias("least_id"), "v")
-    found = work.checkpoint(compared(wanted.withColumn("bucket", F.explode(_buckets(F.col("q"), tables, probes))),
-                                     vectors_.withColumn("bucket", F.explode(_buckets(F.col("v"), tables, 1)))))
+    vectors_ = groups.select("content", F.element_at("ids", 1).alias("least_id"), "v", "buckets")
+    found = work.checkpoint(compared(wanted, vectors_))
     enough = found.groupBy("query").agg(F.sum(F.size("ids")).alias("n")).filter(F.col("n") > k)
     short = wanted.join(enough, "query", "left_anti")
-    rest = compared(short.withColumn("bucket", F.lit(0)), vectors_.withColumn("bucket", F.lit(0)))
+    rest = compared(*(df.withColumn("buckets", F.array(F.lit(0))) for df in (short, vectors_)))
     every = found.join(enough, "query", "left_semi").unionByName(rest)
     ids = asked.withColumnRenamed("vec_id", "query_id").join(every, F.col("content") == F.col("query"))
     ids = ids.select("query_id", "score", F.explode("ids").alias("vec_id")).filter("query_id != vec_id")
