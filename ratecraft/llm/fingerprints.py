@@ -66,8 +66,9 @@ def compare_edited(docs: DataFrame) -> DataFrame:
         """An id as two columns without nulls, by which all steps below are partitioned alike."""
         return [F.coalesce(doc_id, F.lit(0)).alias("id"), F.isnull(doc_id).alias("no_id")]
 
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *key("doc_id"))
-    links = next_documents(texts).select(*key("giver"), "taker", "half")
+    # Both joins below read just these columns, so that Spark shuffles the texts once for the two.
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), *key("doc_id"))
+    links = next_documents(docs).select(*key("giver"), "taker", "half")
     given = (texts.join(links, ["id", "no_id"])
              .select(*key("taker"), F.struct(F.expr("left(text, cast(half as int))").alias("start"), branches(F.col("text")).alias("tree")).alias("next"))
              .groupBy("id", "no_id").agg(F.min("next").alias("next")))
@@ -75,7 +76,7 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 2) as int))"),
                       F.expr("left(next.start, cast(floor(length(text) / 2) as int))"))
     trees = (texts.join(given, ["id", "no_id"], "left")
-             .select("doc_id", n_chars.cast("long").alias("n_chars"), edited.alias("edited_text"),
+             .select(F.when(~F.col("no_id"), F.col("id")).alias("doc_id"), n_chars.cast("long").alias("n_chars"), edited.alias("edited_text"),
                      branches(F.col("text")).alias("_tree"), F.col("next.tree").alias("_next"))
              .withColumn("_edited", branches(F.col("edited_text"))))
     return trees.select("doc_id", "n_chars", "edited_text", fingerprint(F.col("_tree")).alias("fingerprint"),
