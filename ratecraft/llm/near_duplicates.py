@@ -25,6 +25,9 @@ from ratecraft.session import Workspace
 BANDS = 24
 BAND_ROWS = 6
 LEAST_SIMILARITY = 0.8
+#: Characters of the texts that one block holds, and those that a text counts besides its own.
+BLOCK_CHARS = 8_000_000
+TEXT_CHARS = 8_000
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
@@ -98,6 +101,71 @@ def similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
+def links_among(roots: list[int], texts: list[str], least_similarity: float) -> list[tuple[int, int]]:
+    """Pairs of roots that join all classes with similar texts, as few as do so."""
+    sets = [_distinct_shingles(text) for text in texts]
+    sizes = np.array([len(s) for s in sets])
+    values, of = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(values, kind="stable")
+    values, of = values[order], of[order]
+    new = np.append(True, values[1:] != values[:-1])
+    shared = ~(new & np.append(new[1:], True))  # a shingle of one text only adds nothing to the products
+    column, of = np.cumsum(new[shared]) - 1, of[shared]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        first, last = np.searchsorted(column, (start, start + 4096))
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[of[first:last], column[first:last] - start] = 1
+        both += has @ has.T
+    parent = {root: root for root in roots}
+
+    def top(root: int) -> int:
+        while parent[root] != root:
+            parent[root] = root = parent[parent[root]]
+        return root
+
+    links = []
+    for i, row in enumerate(both.astype(float)):
+        alike = row[:i] / np.maximum(1, sizes[i] + sizes[:i] - row[:i]) >= least_similarity
+        for j in np.flatnonzero(alike).tolist():
+            a, b = top(roots[i]), top(roots[j])
+            if a != b:
+                parent[a] = b
+                links.append((a, b))
+    return links
+
+
+_LINK = T.StructType().add("a", T.LongType()).add("b", T.LongType())
+
+
+def _links_of_blocks(members: Column, least_similarity: float) -> Column:
+    @F.arrow_udf(T.ArrayType(_LINK))
+    def find(blocks: pa.Array) -> pa.Array:
+        out = []
+        for block in blocks:
+            roots, texts = block.values.flatten()
+            out.append([{"a": a, "b": b} for a, b in links_among(roots.to_pylist(), texts.to_pylist(), least_similarity)])
+        return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+    return find(members)
+
+
+def _links_between_classes(placed: DataFrame, texts: DataFrame, least_similarity: float) -> DataFrame:
+    """Links (a, b) between the roots of similar texts that share a bucket: all pairs of its texts are compared.
+
+    ``placed`` has band, content, root and size. Large buckets are dealt into
+    parts, and each two parts are compared as one block.
+    """
+    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(
+        F.sum(F.col("size") + TEXT_CHARS) / BLOCK_CHARS).cast("int").alias("parts")).filter("low < high")
+    part, other = F.pmod("content", "parts").cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    dealt = (placed.join(mixed.select("band", "parts"), "band").select("band", "content", "root", "parts", part.alias("part"), other.alias("other"))
+             .filter("parts = 1 or part != other")
+             .select("band", "content", "root", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y")))
+    blocks = dealt.join(texts, "content").groupBy("band", "x", "y").agg(F.collect_list(F.struct("root", "text")).alias("members"))
+    return blocks.select(F.explode(_links_of_blocks(F.col("members"), least_similarity)).alias("l")).select("l.a", "l.b")
+
+
 def row_id(docs: DataFrame) -> Column:
     """A number for each document, the same whenever the table is read; rows alike in doc_id and text share it."""
     return F.xxhash64(F.col("doc_id"), F.col("text"))
@@ -115,13 +183,15 @@ def near_duplicate_classes(docs: DataFrame, least_similarity: float = LEAST_SIMI
     blank ones. A text of fewer than five words is one shingle. Rows alike in
     doc_id and text give one row. Columns other than doc_id and text are ignored.
 
-    In each band's bucket, all members are compared with its smallest and its
-    largest one, so that the number of pairs grows with the members.
+    In each band's bucket, all members are first compared with its smallest and
+    its largest one, which links most groups at a cost that grows with the
+    members. Where the others are then still in several classes, all of them
+    are compared with each other.
     """
     work = Workspace(docs.sparkSession)
-    signed = work.checkpoint(docs.select(row_id(docs).alias("row"), "doc_id", sign(F.col("text")).alias("s"))
-                             .select("row", "doc_id", "s.*"))
-    cells = signed.select("content", F.explode("bands").alias("band"))
+    signed = work.checkpoint(docs.select(row_id(docs).alias("row"), "doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("size"),
+                                         sign(F.col("text")).alias("s")).select("row", "doc_id", "size", "s.*"))
+    cells = signed.select("content", "size", F.explode("bands").alias("band"))
     hubs = cells.groupBy("band").agg(F.min("content").alias("low"), F.max("content").alias("high")).filter("low < high")
     pairs = (cells.join(hubs, "band").select("content", F.explode(F.array("low", "high")).alias("hub"))
              .filter("content != hub").select(F.least("content", "hub").alias("a"), F.greatest("content", "hub").alias("b")).distinct())
@@ -134,7 +204,12 @@ def near_duplicate_classes(docs: DataFrame, least_similarity: float = LEAST_SIMI
              .join(texts.select(F.col("content").alias("b"), F.col("text").alias("text_b")), "b")
              .withColumn("similarity", similarity(F.col("text_a"), F.col("text_b")))
              .filter(F.col("similarity") >= least_similarity).select("a", "b"))
-    roots = connected_components(links).select(F.col("node").alias("content"), "root")
+    roots = work.checkpoint(connected_components(links).select(F.col("node").alias("content"), "root"))
+    middle = cells.join(hubs, "band").filter("content not in (low, high)").groupBy("band", "content").agg(F.max("size").alias("size"))
+    placed = work.checkpoint(middle.join(roots, "content", "left").withColumn("root", F.coalesce("root", "content")))
+    joined = connected_components(_links_between_classes(placed, texts, least_similarity)).select("node", F.col("root").alias("top"))
+    known = roots.union(joined.select("node", "node")).distinct()
+    roots = known.join(joined, F.col("root") == F.col("node"), "left").select("content", F.coalesce("top", "root").alias("root"))
     rooted = work.checkpoint(signed.join(roots, "content", "left").select(
         "row", "doc_id", F.coalesce("root", "content").alias("root")))
     classes = rooted.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.min("row").alias("_first"))

@@ -37,6 +37,25 @@ def test_near_duplicates(docs):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).collect() == []
 
 
+def test_edited_copies_of_one_text_are_one_class(spark):
+    base, rng = prose(5, 200), random.Random(6)
+    texts = [base]
+    for i in range(150):
+        texts.append([*base])
+        for place in rng.sample(range(200), 3):
+            texts[-1][place] = f"edit{i}"
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    assert {r["class_id"] for r in near_duplicates.near_duplicate_classes(rows).collect()} == {0}
+
+
+def test_all_parts_of_a_large_bucket_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_CHARS", 3 * near_duplicates.TEXT_CHARS)
+    texts = spark.createDataFrame([(i, " ".join(prose(i % 10, 30))) for i in range(20)], "content bigint, text string")
+    placed = texts.select(F.lit(1).alias("band"), "content", F.col("content").alias("root"), F.length("text").alias("size"))
+    links = near_duplicates._links_between_classes(placed, texts, 0.8).distinct().collect()
+    assert {tuple(sorted(r)) for r in links} == {(i, i + 10) for i in range(10)}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     x = rng.integers(0, 1 << 63, 800).astype(np.uint64)
