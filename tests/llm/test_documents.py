@@ -74,6 +74,20 @@ def test_passages_are_found_and_cut_once(docs):
     assert sum(" ".join(prose(2, 80)) in t for t in texts) == 1
 
 
+def test_equal_passages_are_found_beside_other_versions(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK_PLACES", 5)
+    rows = []
+    for group in range(20):
+        for i in range(12):
+            text = prose(1000 + group, 50)
+            if i > 1:  # the first two have the same passage, the others versions that are too different
+                text[12], text[25], text[38] = f"x{i}", f"y{i}", f"z{i}"
+            rows.append((len(rows), " ".join(prose(2000 + len(rows), 40) + text + prose(3000 + len(rows), 40))))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {tuple(sorted((r["doc_id"], r["other_doc_id"]))) for r in found} == {(12 * g, 12 * g + 1) for g in range(20)}
+    assert all((r["start"], r["end"]) == (40, 90) for r in found)
+
+
 def test_compact_windows_hold_the_least():
     values = np.random.default_rng(1).permutation(300).astype(np.uint64) << np.uint64(20)
     seen = {}
