@@ -88,6 +88,17 @@ def test_equal_passages_are_found_beside_other_versions(spark, monkeypatch):
     assert all((r["start"], r["end"]) == (40, 90) for r in found)
 
 
+def test_passages_with_a_changed_word_share_a_key():
+    pool, rng, found = prose(7, 3000), random.Random(8), 0
+    for _ in range(400):
+        passage = rng.choices(pool, k=50)
+        texts = [" ".join(rng.choices(pool, k=60) + words + rng.choices(pool, k=60))
+                 for words in (passage, [*passage[:25], "changed", *passage[26:]])]
+        assert passages.shared_passages(*texts)
+        found += bool(np.intersect1d(*(passages.window_keys(text)[0] for text in texts)).size)
+    assert found >= 0.99 * 400
+
+
 def test_compact_windows_hold_the_least():
     values = np.random.default_rng(1).permutation(300).astype(np.uint64) << np.uint64(20)
     seen = {}
