@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm import (byte_pairs, fingerprints, language_model, mixing, near_duplicates, passages, quality,
-                            token_counts, vector_search)
+from ratecraft.llm import (alignment, byte_pairs, fingerprints, language_model, mixing, near_duplicates, packing, passages,
+                            quality, token_counts, vector_search)
 from ratecraft.session import table_path
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -15,6 +15,9 @@ QUERY_EVERY = 50
 LEAST_QUALITY = 0.3
 
 
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+
+
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
@@ -37,10 +40,14 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def _byte_level_model() -> str:
+    with open(byte_pairs.tokenizer_file(token_counts.MODEL_FILE), encoding="utf-8") as file:
+        return file.read()
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of each document, and whether it has more than a model's context holds."""
-    with open(byte_pairs.tokenizer_file(token_counts.MODEL_FILE), encoding="utf-8") as file:
-        model = file.read()
+    model = _byte_level_model()
     docs = _read(spark, tables_dir, "documents").select("doc_id", "text")
     counts = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                          token_counts.prefix_token_counts(F.col("text"), model).alias("counts"))
@@ -88,3 +95,21 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability of each document under a bigram model of six sevenths of them."""
     docs = _read(spark, tables_dir, "documents")
     return language_model.score_texts(docs.select("doc_id", "text", (_remainder(7) == 2).alias("held_out")))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how usual the pairs of tokens are in all of them."""
+    with open(byte_pairs.tokenizer_file(PIECE_MODEL_FILE), "rb") as file:
+        pieces = file.read()
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    aligned = alignment.align_tokens(_read(spark, tables_dir, "documents"), _byte_level_model(), pieces, digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pieces of all documents in training sequences of 1024 tokens, with a checksum of each piece's token ids."""
+    packed = packing.pack_documents(_read(spark, tables_dir, "documents"), _byte_level_model())
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
