@@ -77,6 +77,30 @@ def penalty_curve(moments: DataFrame, grid: list[float], param: str = "lambda")
                        F.col("U").cast("bigint").alias("unscored"))
 
 
+def screen_effects(rows: DataFrame, levels: dict[str, tuple[Column, Column]], lambdas: list[float]) -> DataFrame:
+    """Whether each of several effects, fitted alone on the residual ``r``, lowers the test error.
+
+    ``levels`` names each candidate's level by a text and a number; nulls are
+    levels too. All candidates are fitted from one aggregation of the rows. Test
+    levels without training rows have no effect. Returns candidate, lambda (the
+    best penalty, the smallest on ties), rmse, baseline_rmse (without any
+    candidate) and keep: an effect that is best under the largest penalty is not kept.
+    """
+    named = F.array(*[F.struct(F.lit(name).alias("candidate"), text.cast("string").alias("text"), number.cast("long").alias("number"))
+                      for name, (text, number) in levels.items()])
+    moments = level_moments(rows.select("split", "r", F.explode(named).alias("level")), "level")
+    effect = {lam: F.when(F.col("n") > 0, F.col("S") / (F.col("n") + F.lit(float(lam)))).otherwise(0.0) for lam in lambdas}
+    errors = moments.groupBy("level.candidate").agg(
+        F.sum("m").alias("rows"), F.sum("Q").alias("baseline"),
+        F.array(*[F.struct(F.sum(F.col("Q") - 2 * b * F.col("T") + F.col("m") * b * b).alias("error"), F.lit(float(lam)).alias("lambda"))
+                  for lam, b in effect.items()]).alias("tried"))
+    best = errors.select("candidate", F.array_min("tried").alias("best"), *[
+        F.sqrt(F.greatest(c, F.lit(0.0)) / F.nullif(F.col("rows"), F.lit(0))).alias(name)
+        for c, name in ((F.array_min("tried")["error"], "rmse"), (F.col("baseline"), "baseline_rmse"))])
+    keep = (F.col("rmse") < F.col("baseline_rmse")) & (F.col("best.lambda") < max(lambdas))
+    return best.select("candidate", "best.lambda", "rmse", "baseline_rmse", F.coalesce(keep, F.lit(False)).alias("keep"))
+
+
 def best_of(curve_rows: list, param: str = "lambda") -> tuple[float | None, float | None]:
     """Smallest non-null rmse, smallest parameter on ties, from a collected curve."""
     scored = [(r["rmse"], r[param]) for r in curve_rows if r["rmse"] is not None]

@@ -53,3 +53,17 @@ def dense_ids(df: DataFrame, col: str, index_col: str = "idx", buckets: int = 25
     inside = F.row_number().over(Window.partitionBy("_bk").orderBy(col)) - 1
     return (values.withColumn("_i", inside).join(F.broadcast(offsets), "_bk")
             .select(col, (F.col("_off") + F.col("_i")).cast("int").alias(index_col)))
+
+
+def best_per_group(df: DataFrame, group: str | None, score: str, tie: str, k: int | None = None, tolerance: float = 1e-9) -> DataFrame:
+    """Rank rows from 1 by falling ``score``, per group or over a small table, and keep the first ``k``.
+
+    A score less than ``tolerance`` below the one before it is equal to it, so
+    that rounding in sums decides nothing; equal scores rank by ``tie``.
+    """
+    rows = Window.partitionBy(*[group] if group else [])
+    falling = rows.orderBy(F.col(score).desc())
+    lower = F.lag(score).over(falling) - F.col(score) >= tolerance
+    tiers = df.withColumn("_lower", F.when(lower, 1).otherwise(0)).withColumn("_tier", F.sum("_lower").over(falling))
+    ranked = tiers.withColumn("rank", F.row_number().over(rows.orderBy("_tier", tie))).drop("_lower", "_tier")
+    return ranked if k is None else ranked.filter(F.col("rank") <= k)

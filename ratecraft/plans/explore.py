@@ -111,6 +111,14 @@ def tag_intervals(data: RatingData, at_least: int = 1000, z: float = 2.0) -> Dat
     return _intervals(sums, "tag", at_least, z)
 
 
+def tag_yearly_trend(data: RatingData) -> DataFrame:
+    """Ratings and their mean per single tag and calendar year of the rating; summed per genre set before tags are split."""
+    sets = (data.wide_once.where(F.col("genres").isNotNull()).groupBy("genres", F.year("date").alias("year"))
+            .agg(F.count("*").alias("n"), F.sum("rating").alias("total")))
+    tags = sets.select(F.explode(split_tags("genres")).alias("tag"), "year", "n", "total")
+    return tags.groupBy("tag", "year").agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
+
+
 def catalogue_cardinalities(data: RatingData) -> DataFrame:
     wide = data.wide
     base = wide.agg(F.count("*").alias("rows"), F.count_distinct("user_id").alias("users"),

@@ -25,21 +25,25 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.calendar import SECONDS_PER_WEEK, week_seconds
 from ratecraft.operators.effects import (TEST, TRAIN, best_of, clamp, fit_effect, grid, level_moments,
-                                         lookup_effect, penalty_curve, rmse_columns)
+                                         lookup_effect, penalty_curve, rmse_columns, screen_effects)
+from ratecraft.operators.factors import inner_products, latent_factors
+from ratecraft.operators.joint_effects import joint_effects
 from ratecraft.operators.loess import loess
+from ratecraft.operators.recommend import recommend_unrated
 from ratecraft.plans.prepare import RatingData
 from ratecraft.session import run_concurrently
 
 # Effect keys in fitting order, with the names used in reports.
 PLAIN_STAGES = [("item_id", "item"), ("user_id", "user"), ("genres", "genre"),
                 ("year", "year"), ("weekday", "weekday")]
-#: Span of the weekly time effect where the test rows allow no choice.
+#: Span of the weekly time effect where no test row can be scored with any.
 DEFAULT_SPAN = 0.75
 TUNED_STAGES = [("item_id", "item"), ("user_id", "user"), ("genres", "genre"), ("year", "year")]
 
 LAMBDA_GRID = grid(0.0, 10.0, 0.25)
 YEAR_LAMBDA_GRID = grid(160.0, 200.0, 1.0)
 WEEKDAY_LAMBDA_GRID = grid(0.0, 1e7, 5e5)
+FURTHER_LAMBDA_GRID = [10.0 ** i for i in range(8)]
 SPANS = [0.05 + 0.85 * j / 9 for j in range(10)]
 
 LEADERBOARD = ["mean", "item", "item_user", "item_user_genre", "item_user_tags", "plus_year",
@@ -87,7 +91,10 @@ def time_effect_table(series: DataFrame, span: float) -> DataFrame:
 
 
 def span_curve(rows: DataFrame, resid: str, spans: list[float]) -> DataFrame:
-    """Test RMSE per span of the time effect fitted on the weekly training residual."""
+    """Test RMSE per span of the time effect fitted on the weekly training residual.
+
+    ``rmse`` is null when a test row cannot be scored; ``scored_rmse`` leaves such rows out.
+    """
     series = weekly_series(rows, resid)
     test = rows.where(F.col("split") == TEST)
     scored = F.col(resid).isNotNull()
@@ -108,10 +115,9 @@ def span_curve(rows: DataFrame, resid: str, spans: list[float]) -> DataFrame:
         F.sum(F.when(has_f, term).otherwise(0.0)).alias("sse"),
         F.sum(F.when(has_f, F.col("m")).otherwise(0)).alias("M"),
         (F.sum("u") + F.sum(F.when(~has_f, F.col("m")).otherwise(0))).alias("U"))
-    return agg.select("span",
-                      F.when((F.col("U") == 0) & (F.col("M") > 0),
-                             F.sqrt(F.greatest(F.col("sse"), F.lit(0.0)) / F.col("M"))).alias("rmse"),
-                      F.col("U").cast("bigint").alias("unscored"))
+    scored_rmse = F.when(F.col("M") > 0, F.sqrt(F.greatest(F.col("sse"), F.lit(0.0)) / F.col("M")))
+    return agg.select("span", F.when(F.col("U") == 0, scored_rmse).alias("rmse"),
+                      F.col("U").cast("bigint").alias("unscored"), scored_rmse.alias("scored_rmse"))
 
 
 def mark_best(curve: DataFrame, param: str) -> DataFrame:
@@ -243,13 +249,13 @@ class RatingModel:
 
     @cached_property
     def span(self) -> float:
-        """The best span, or ``DEFAULT_SPAN`` where no span could be scored."""
-        span, _ = self.best_span
+        """The span with the least error over the test rows that it can score."""
+        span, _ = best_of(self.span_curve.select("span", F.col("scored_rmse").alias("rmse")).collect(), "span")
         return span if span is not None else DEFAULT_SPAN
 
     @cached_property
     def tuned_parameters(self) -> DataFrame:
-        rows = [("span", self.span, self.best_span[1])] + list(self.tuned[2])
+        rows = [("span", *self.best_span)] + list(self.tuned[2])
         df = self.spark.createDataFrame(rows, "name string, value double, rmse double")
         return self.ws.write(df, "tuned_parameters")
 
@@ -319,8 +325,8 @@ class RatingModel:
 
     # ---- refit on development rows and score validation once
     @cached_property
-    def final_fit(self) -> tuple[float, dict[str, DataFrame], DataFrame, DataFrame]:
-        """``mu, effects, time effect, scored validation rows`` of the development refit."""
+    def final_effects(self) -> tuple[float, dict[str, DataFrame], DataFrame]:
+        """``mu, effects, rows`` of the development refit without its time effect; rows hold what is left of each rating."""
         lab = self.data.labelled
         rows = lab.select("user_id", "item_id", "rating", "genres", "year", "weekday",
                           week_seconds("ts").alias("week_s"),
@@ -336,6 +342,12 @@ class RatingModel:
             rows = self._after_stage(_subtract(rows, eff, key, src, dst), key)
             effects[name] = eff
             src = dst
+        return mu, effects, rows
+
+    @cached_property
+    def final_fit(self) -> tuple[float, dict[str, DataFrame], DataFrame, DataFrame]:
+        """``mu, effects, time effect, scored validation rows`` of the development refit."""
+        mu, effects, rows = self.final_effects
         f = self.ws.write(time_effect_table(weekly_series(rows, "s_year"), self.span), "final_time_effect")
         val = (rows.where(F.col("split") == TEST).join(f, "week_s", "left")
                .withColumn("prediction", clamp(F.col("rating") - F.col("s_year") + F.col("f"))))
@@ -346,3 +358,83 @@ class RatingModel:
         return val.agg(*rmse_columns(F.col("rating"), F.col("prediction"), "v"),
                        F.count("*").alias("n")) \
             .select(F.col("v__rmse").alias("rmse"), F.col("v__unscored").alias("unscored"), "n")
+
+    def validation_over_scored(self) -> DataFrame:
+        """Validation error over the rows that the development refit can score, with the others counted."""
+        _, _, _, val = self.final_fit
+        error = F.col("rating") - F.col("prediction")
+        return val.agg(F.count("*").alias("n"), F.count("prediction").alias("scored"),
+                       (F.count("*") - F.count("prediction")).alias("unscored"), F.lit(self.span).alias("span"),
+                       F.sqrt(F.avg(error * error)).alias("rmse"))
+
+    # ---- what else the residuals tell
+    def item_age_effect(self) -> DataFrame:
+        """Mean training residual after item and user by the years between release and rating."""
+        left = self.plain_after("user").where(F.col("split") == TRAIN)
+        times = self.data.split(TRAIN).select("user_id", "item_id", F.year("date").alias("rated"))
+        ages = left.join(times, ["user_id", "item_id"]).groupBy((F.col("rated") - F.col("year")).alias("age")).agg(
+            F.count("*").alias("n"), F.sum("r_user").alias("resid_sum"))
+        return ages.select("age", "n", *[F.when(F.abs(c) < 1e-9, 0.0).otherwise(c).alias(name)
+                                         for c, name in ((F.col("resid_sum"), "resid_sum"), (F.col("resid_sum") / F.col("n"), "effect"))])
+
+    def further_effects(self, as_of: int = 2018) -> DataFrame:
+        """Whether frequency of rating, age, or drift over the years would lower the error that the penalised effects leave."""
+        wide = self.data.wide
+        of_items = wide.groupBy("item_id").agg(F.count("*").alias("item_rows"))
+        of_users = wide.groupBy("user_id", week_seconds("ts").alias("week_s")).agg(F.count("*").alias("week_rows"))
+        rated = F.year("date").alias("rated")
+        rows = (self.tuned[0].select("user_id", "item_id", "genres", "year", "week_s", "split", F.col("s_year").alias("r"))
+                .join(wide.select("user_id", "item_id", rated), ["user_id", "item_id"])
+                .join(of_items, "item_id").join(of_users, ["user_id", "week_s"]))
+        frequency = F.bround(F.when(F.col("year") < as_of, F.col("item_rows") / (F.lit(as_of) - F.col("year"))))
+        none = F.lit(None)
+        levels = {"item_frequency": (none, frequency), "user_frequency": (none, F.col("week_rows")),
+                  "item_age": (none, F.col("rated") - F.col("year")), "item_time": (F.col("item_id"), F.col("rated")),
+                  "user_time": (F.col("user_id"), F.col("rated")), "genre_time": (F.col("genres"), F.col("rated"))}
+        return screen_effects(rows, levels, FURTHER_LAMBDA_GRID)
+
+    def item_scores(self) -> DataFrame:
+        """Catalogue items of the development rows: item_id, title and score, the part of a prediction that is the same for all users."""
+        _, effects, _ = self.final_effects
+        items = self.data.items.select("item_id", "title", "genres", "year")
+        for name, key in (("item", "item_id"), ("genre", "genres"), ("year", "year")):
+            items = lookup_effect(items, effects[name], key, f"b_{name}")
+        return items.where(F.col("b_item").isNotNull()).select(
+            "item_id", "title", (F.col("b_item") + F.col("b_genre") + F.col("b_year")).alias("score"))
+
+    def recommendations(self, k: int = 10) -> DataFrame:
+        """The ``k`` items that each user has not rated and would rate highest, by the development refit."""
+        mu, effects, _ = self.final_effects
+        best = recommend_unrated(self.data.clean, self._ckpt(self.item_scores()), k)
+        scored = lookup_effect(best, effects["user"], "user_id", "b_user")
+        return scored.select("user_id", "rank", "item_id", "title",
+                             clamp(F.lit(mu) + F.col("score") + F.col("b_user")).alias("prediction"))
+
+    def joint_predictions(self, least_penalty: float = 0.25) -> DataFrame:
+        """Test predictions of effects that are fitted together, beside those fitted one after another.
+
+        Penalties of 0 are raised, so that one set of effects is best.
+        """
+        rows, _, _ = self.tuned
+        keys = {name: key for key, name in TUNED_STAGES}
+        penalties = {keys[name.removeprefix("lambda_")]: value or least_penalty for name, value in self.lambdas().items()}
+        train = self.base.where(F.col("split") == TRAIN).withColumnRenamed("r_mean", "r")
+        of_items, of_users = joint_effects(train, penalties, self._ckpt)
+        of_items = self.ws.write(of_items, "joint_item_side_effects")
+        scored = rows.where(F.col("split") == TEST)
+        for kind in penalties:
+            table = of_users if kind == "user_id" else of_items.where(F.col("kind") == kind).select(
+                F.col("level").cast(rows.schema[kind].dataType).alias(kind), "effect")
+            scored = lookup_effect(scored, table, kind, f"j_{kind}")
+        return scored.select("user_id", "item_id", "rating", sum((F.col(f"j_{kind}") for kind in penalties), F.lit(self.mu)).alias("joint"),
+                             (F.col("rating") - F.col("s_year")).alias("sequential"))
+
+    def factor_predictions(self) -> DataFrame:
+        """Test predictions of the item and user effects plus the inner product of learned vectors."""
+        rows = self.plain_after("user")
+        users, items = latent_factors(rows.where(F.col("split") == TRAIN).select("user_id", "item_id", F.col("r_user").alias("r")))
+        users, items = self.ws.write(users, "user_vectors"), self.ws.write(items, "item_vectors")
+        test = rows.where(F.col("split") == TEST).select("user_id", "item_id", "rating", "r_user")
+        scored = inner_products(test, users, items, ("user_id", "item_id"))
+        return scored.select("user_id", "item_id", "rating",
+                             clamp(F.col("rating") - F.col("r_user") + F.col("product")).alias("prediction"))

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.calendar import round_week, week_seconds, weekday_name
 from ratecraft.operators.split import coverage_repair, stratified_holdout
-from ratecraft.session import Workspace, table_path
+from ratecraft.session import Workspace, prepare_session, table_path
 from ratecraft.sources.catalogue import (catalogue_conflicts, catalogue_rejects, parse_catalogue,
-                                         read_catalogue_lines)
+                                         read_catalogue_lines, read_catalogue_text)
 from ratecraft.sources.feed import read_feed
-from ratecraft.sources.ratings import clean_ratings, rating_quarantine, read_ratings
+from ratecraft.sources.ratings import clean_ratings, rating_quarantine, read_ratings, read_ratings_text
 
 WIDE_COLUMNS = ["user_id", "item_id", "rating", "ts", "title", "year", "genres",
                 "date", "weekday", "week"]
@@ -44,6 +44,12 @@ def widen(clean: DataFrame, items: DataFrame) -> DataFrame:
                     round_week("ts").alias("week")))
 
 
+def wide_from_text(spark: SparkSession, ratings_path: str, catalogue_path: str) -> DataFrame:
+    """The wide rating table from the two headerless text files in which such data is published."""
+    prepare_session(spark)
+    return widen(clean_ratings(read_ratings_text(spark, ratings_path)), parse_catalogue(read_catalogue_text(spark, catalogue_path)))
+
+
 class RatingData:
     """Lazily materialised stages of one run over a folder of raw tables."""
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators import cluster
 from ratecraft.operators.histogram import histogram
 from ratecraft.operators.quantile import exact_quantiles
+from ratecraft.operators.similarity import most_similar_items
 from ratecraft.plans import explore, monitoring
 from ratecraft.operators.effects import rmse_columns
 from ratecraft.plans.modelling import RatingModel, mark_best, weekly_series
@@ -227,6 +228,10 @@ def occupancy_sample(spark, tables_dir):
     return explore.occupancy_sample(_data(spark, tables_dir))
 
 
+def tag_yearly_trend(spark, tables_dir):
+    return explore.tag_yearly_trend(_data(spark, tables_dir))
+
+
 def approx_distinct_raters(spark, tables_dir):
     return explore.approx_distinct_raters(_data(spark, tables_dir))
 
@@ -302,7 +307,7 @@ def weekly_residual_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def span_tuning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mark_best(_model(spark, tables_dir).span_curve, "span")
+    return mark_best(_model(spark, tables_dir).span_curve.drop("scored_rmse"), "span")
 
 
 def shrinkage_tuning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -369,6 +374,36 @@ def scored_validation_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.agg(*monitoring.error_columns())
 
 
+def validation_scored_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the final model over the validation rows that it can score, with the others counted."""
+    return _fitted(spark, tables_dir).validation_over_scored()
+
+
+def item_age_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What item and user effects leave, by the years between release and rating, to see whether age matters."""
+    return _model(spark, tables_dir).item_age_effect()
+
+
+def further_effects_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which further effects would lower the test error: frequency of rating, item age, drift over time."""
+    return _model(spark, tables_dir).further_effects()
+
+
+def recommend_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten unrated items with the highest predicted rating for every user."""
+    return _model(spark, tables_dir).recommendations()
+
+
+def joint_effects_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test predictions of effects fitted together, compared with those fitted one at a time."""
+    return _model(spark, tables_dir).joint_predictions()
+
+
+def latent_factor_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test predictions with learned user and item vectors on top of the item and user effects."""
+    return _model(spark, tables_dir).factor_predictions()
+
+
 def rating_model_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, split, compare, tune, refit and report validation error, from the raw tables."""
     m = _model(spark, tables_dir)
@@ -400,6 +435,14 @@ def model_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+# ---- similar items of the whole catalogue ----
+
+def similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten items that the same users rate most alike, for every item that shares enough users with others."""
+    data = _data(spark, tables_dir)
+    return most_similar_items(data.ws.write(cluster.double_center(data.clean), "centered_ratings"))
+
+
 # ---- clustering popular items ---------------------------------------------------
 
 class _Core:

@@ -247,6 +247,20 @@ FROM wide GROUP BY 1, 2"""
 USER_WEEKLY_ACTIVITY_SQL = f"""WITH {WIDE_CTE}
 SELECT user_id, week, count(*) AS freq, avg(rating) AS average FROM wide GROUP BY user_id, week"""
 
+SIMILAR_ITEMS_SQL = f"""WITH {WIDE_CTE},
+u AS (SELECT item_id, user_id, rating - avg(rating) OVER (PARTITION BY user_id) AS v FROM wide),
+c AS (SELECT item_id, user_id, v - avg(v) OVER (PARTITION BY item_id) AS v FROM u),
+p AS (SELECT a.item_id, b.item_id AS neighbour, count(*) AS shared, sum(a.v * b.v) AS ab, sqrt(sum(a.v * a.v) * sum(b.v * b.v)) AS norm
+      FROM c a JOIN c b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL HAVING count(*) >= 25),
+r AS (SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY round(ab / norm, 9) DESC, neighbour)::INT AS rank,
+             neighbour, shared, ab / norm AS similarity FROM p WHERE norm >= 1e-9)
+SELECT * FROM r WHERE rank <= 10"""
+
+TAG_YEARLY_TREND_SQL = f"""WITH {WIDE_CTE}
+SELECT tag, year(to_timestamp(ts))::INT AS year, count(*) AS n, avg(rating) AS mean_rating
+FROM (SELECT unnest(string_split(genres, '|')) AS tag, ts, rating FROM wide WHERE genres IS NOT NULL)
+GROUP BY ALL"""
+
 _MONTH = """CASE WHEN 2 * ts >= epoch(date_trunc('month', date)) + epoch(date_trunc('month', date) + INTERVAL 1 MONTH)
      THEN date_trunc('month', date) + INTERVAL 1 MONTH ELSE date_trunc('month', date) END"""
 
@@ -316,6 +330,9 @@ r4 AS (SELECT r3.*, r3 - y.effect AS r4 FROM r3 JOIN b_y y ON r3.year IS NOT DIS
 b_wd AS (SELECT weekday, count(*) AS n, sum(r4) AS resid_sum, sum(r4) / count(*) AS effect
          FROM r4 GROUP BY weekday)"""
 
+ITEM_AGE_EFFECT_SQL = f"""WITH {_TRAIN_TEST}
+SELECT year(to_timestamp(ts))::INT - year AS age, count(*) AS n, sum(r) AS resid_sum, avg(r) AS effect FROM r2 GROUP BY 1"""
+
 GLOBAL_MEAN_BASELINE_SQL = f"""WITH {_TRAIN_TEST}
 SELECT (SELECT mu FROM mu) AS mu, (SELECT count(*) FROM tr) AS train_rows, (SELECT count(*) FROM te) AS test_rows,
        (SELECT sqrt(avg((rating - mu) * (rating - mu))) FROM te, mu) AS rmse"""
@@ -404,6 +421,9 @@ BY_QUERY = {
     "bottom_genre_sets": BOTTOM_GENRE_SETS_SQL,
     "genre_set_intervals": GENRE_SET_INTERVALS_SQL,
     "tag_volume": TAG_VOLUME_SQL,
+    "tag_yearly_trend": TAG_YEARLY_TREND_SQL,
+    "similar_items": SIMILAR_ITEMS_SQL,
+    "item_age_effect": ITEM_AGE_EFFECT_SQL,
     "tag_intervals": TAG_INTERVALS_SQL,
     "median_ratings_per_item_by_year": MEDIAN_RATINGS_PER_ITEM_BY_YEAR_SQL,
     "weekly_rating_trend": WEEKLY_RATING_TREND_SQL,

@@ -30,6 +30,11 @@ def read_catalogue_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
+def write_catalogue_text(lines: DataFrame, path: str) -> None:
+    """Write catalogue lines unchanged; one that holds a line break becomes several."""
+    lines.select("line").write.text(path)
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``trimmed``, the id and the parsed fields, and ``reason`` (null when valid).
 

@@ -30,8 +30,14 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_ratings_text(spark: SparkSession, path: str, sep: str = "::") -> DataFrame:
-    """Read headerless ``user::item::rating::ts`` text files."""
-    return spark.read.csv(path, sep=sep, schema=RATINGS_SCHEMA, header=False, mode="PERMISSIVE")
+    """Read headerless ``user::item::rating::ts`` text files; an empty field is null and quotes mean nothing."""
+    return spark.read.csv(path, sep=sep, schema=RATINGS_SCHEMA, header=False, mode="PERMISSIVE", quote="")
+
+
+def write_ratings_text(ratings: DataFrame, path: str, sep: str = "::") -> None:
+    """Write rating facts as such files, repeated rows included."""
+    fields = [F.coalesce(F.col(f.name).cast("string"), F.lit("")) for f in RATINGS_SCHEMA]
+    ratings.select(F.concat_ws(sep, *fields)).write.text(path)
 
 
 def rating_problem(rating="rating", ts="ts"):

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ratecraft.operators.effects import fit_effect, level_moments, penalty_curve, subtract_effect
+from ratecraft.operators.effects import fit_effect, level_moments, penalty_curve, screen_effects, subtract_effect
 from ratecraft.operators.split import coverage_repair, stratified_holdout
 
 TRAIN = [(1, 10, 5.0), (1, 20, 3.0), (2, 10, 4.0), (2, 30, 1.0), (3, 10, 3.0), (3, 20, 2.0)]
@@ -95,3 +95,28 @@ def test_coverage_repair_moves_unseen(spark):
     got = {(r["user_id"], r["item_id"]): (r["held_out"], r["moved"]) for r in coverage_repair(df).collect()}
     assert got == {(1, 1): (True, False), (1, 2): (False, False), (2, 1): (False, False),
                    (3, 9): (False, True), (5, 2): (False, True)}
+
+
+def test_screened_effects_equal_their_refits(spark):
+    """Two candidates over rows with null and unseen levels; the second is noise that no penalty makes useful."""
+    rnd = random.Random(5)
+    rows = [(rnd.choice([None, "a", "b", "c"]), rnd.randint(0, 60), "test" if i % 3 == 0 else "train") for i in range(400)]
+    rows = [(a, b, s, (1.0 if a == "a" else 0.0) + rnd.gauss(0, 0.5)) for a, b, s in rows] + [("new", 99, "test", 0.3)]
+    df = spark.createDataFrame(rows, "a string, b int, split string, r double")
+    lambdas = [1.0, 10.0, 1e7]
+    none = F.lit(None)
+    got = {r["candidate"]: r for r in screen_effects(df, {"a": (F.col("a"), none), "b": (none, F.col("b"))}, lambdas).collect()}
+    test = [r for r in rows if r[2] == "test"]
+    for at, name in enumerate("ab"):
+        errors = []
+        for lam in lambdas:
+            levels = {}
+            for r in rows:
+                if r[2] == "train":
+                    levels.setdefault(r[at], []).append(r[3])
+            left = [r[3] - sum(levels.get(r[at], [])) / (len(levels.get(r[at], [])) + lam) for r in test]
+            errors.append((math.sqrt(sum(e * e for e in left) / len(left)), lam))
+        base = math.sqrt(sum(r[3] ** 2 for r in test) / len(test))
+        rmse, lam = min(errors)
+        assert (got[name]["lambda"], got[name]["keep"]) == (lam, rmse < base and lam < 1e7)
+        assert got[name]["rmse"] == pytest.approx(rmse, rel=1e-9) and got[name]["baseline_rmse"] == pytest.approx(base, rel=1e-9)

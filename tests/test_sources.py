@@ -2,9 +2,10 @@
 
 import datetime as dt
 
-from ratecraft.sources.catalogue import catalogue_conflicts, catalogue_rejects, parse_catalogue
+from ratecraft.plans.prepare import wide_from_text
+from ratecraft.sources.catalogue import catalogue_conflicts, catalogue_rejects, parse_catalogue, write_catalogue_text
 from ratecraft.sources.feed import feed_rejects, ingest_feed
-from ratecraft.sources.ratings import clean_ratings, rating_quarantine
+from ratecraft.sources.ratings import RATINGS_SCHEMA, clean_ratings, rating_quarantine, read_ratings_text, write_ratings_text
 
 # Invented catalogue lines, with the kinds of damage real feeds carry.
 LINES = [
@@ -74,3 +75,16 @@ def test_clean_ratings_keeps_latest_over_the_whole_time_range(spark):
     df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double, ts bigint")
     got = sorted(tuple(r) for r in clean_ratings(df).collect())
     assert got == [(1, 1, 4.5, 100), (2, 1, 1.0, lo), (3, 1, 5.0, hi), (4, 2, 2.5, -4)]
+
+
+def test_text_files_are_read_as_they_are(spark, scratch):
+    """Quotes, backslashes, hashes and single colons in made-up titles, and missing fields, survive a round trip."""
+    titles = ['"Quoted": A "Tale" (1999)', "#1 \\ Fan\\ (2001)", "Élan: Ώρα 日本 (2010)"]
+    lines = spark.createDataFrame([(f"{i}::{t}::Drama|War",) for i, t in enumerate(titles, 1)], "line string")
+    rows = [(1, 1, 4.5, 978307200), (1, 2, None, 978307200), (2, 3, 3.0, None), (2, 3, 2.0, -5), (2, 3, 2.0, -5), (3, 2, 5.0, 978307200)]
+    write_catalogue_text(lines, f"{scratch}/movies")
+    write_ratings_text(spark.createDataFrame(rows, RATINGS_SCHEMA), f"{scratch}/ratings")
+    assert sorted(map(tuple, read_ratings_text(spark, f"{scratch}/ratings").collect()), key=repr) == sorted(rows, key=repr)
+    wide = wide_from_text(spark, f"{scratch}/ratings", f"{scratch}/movies").collect()
+    assert {(r["user_id"], r["item_id"], r["rating"], r["title"], r["year"]) for r in wide} == {
+        (1, 1, 4.5, titles[0][:-7], 1999), (2, 3, 2.0, titles[2][:-7], 2010), (3, 2, 5.0, titles[1][:-7], 2001)}
