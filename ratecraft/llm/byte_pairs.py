@@ -37,7 +37,7 @@ _POSITION_BITS = 32
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 #: Stretches and pre-tokens that a worker remembers before it starts anew.
 MEMO_ENTRIES = 300_000
-MEMO_PIECES = 1_200_000
+MEMO_PIECES = 600_000
 
 
 def int_bytes(values: list[int]) -> bytes:
@@ -224,7 +224,7 @@ def encode_text(text: Column, tokens: list[bytes]) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         if key not in _encoders:
             _encoders[key] = Encoder(tokens)
-        return int_lists([_encoders[key].encode(t or "") for t in texts.to_pylist()])
+        return int_lists([_encoders[key].encode(t.as_py() or "") for t in texts])
 
     return encode(text)
 
@@ -235,7 +235,9 @@ def decode_tokens(token_ids: Column, tokens: list[bytes]) -> Column:
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
         find = tokens.__getitem__
-        return pa.array([b"".join(map(find, ids or ())) for ids in lists.to_pylist()], pa.binary())
+        # One document at a time: as Python numbers, the ids of a whole batch would take hundreds of megabytes.
+        texts = (b"".join(map(find, ids.values.drop_null().to_numpy().tolist())) if ids.is_valid else b"" for ids in lists)
+        return pa.array(texts, pa.binary(), size=len(lists))
 
     return decode(token_ids)
 

@@ -140,7 +140,7 @@ class PrefixCounter:
     def count(self, text: str) -> bytes:
         """Tokens in the first 0, 1, 2, ... characters of a text, as int32 bytes."""
         for remembered in (self.memo, self.pieces, self.follows):
-            if len(remembered) > (MEMO_ENTRIES if remembered is self.memo else MEMO_PIECES // 2):
+            if len(remembered) > (MEMO_ENTRIES if remembered is self.memo else MEMO_PIECES):
                 remembered.clear()
         out, known = [b"\0\0\0\0"], self.memo.get
         while text:
