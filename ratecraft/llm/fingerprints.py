@@ -1,8 +1,9 @@
 """Merkle-tree fingerprints of documents: equal roots mean equal texts, differing branches show where texts differ.
 
 A text's sections are its lines. A section's paragraphs are its clauses,
-which end in white space after a mark of punctuation. Every paragraph has a
-hash; a section's hash is made from those, and the root from the sections'.
+which end with the white space after a mark of punctuation. Every paragraph
+has a hash, which covers that white space too; a section's hash is made from
+those, and the root from the sections'.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from ratecraft.llm.ordering import number_rows
 from ratecraft.session import Workspace
 
-PARAGRAPH_END = r"(?<=[^\p{L}\p{N}\s])\s"
+#: An empty match, so that splitting here leaves out no character.
+PARAGRAPH_END = r"(?<=[^\p{L}\p{N}\s]\s)"
 
 
 def branches(text: Column) -> Column:

@@ -137,6 +137,14 @@ def test_fingerprints(docs):
         assert rows[doc]["edited_text"] == text[:len(text) - half] + following[:half]
 
 
+def test_roots_differ_for_any_changed_character(spark):
+    texts = ["End here. Next part", "End here.\tNext part", "End here.\rNext part", "End here.\nNext part", "End here.Next part",
+             "End here.  Next part", "End here. Next part ", "End here. Next part.", "End here. Next part. ", "End here. Next part.\n", "", " ", "\n"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None])], "i int, text string")
+    roots = {r["i"]: r["root"] for r in rows.select("i", fingerprints.fingerprint(fingerprints.branches(F.col("text"))).alias("root")).collect()}
+    assert len(set(roots.values())) == len(texts) and roots[len(texts)] == roots[texts.index("")]
+
+
 def test_licences(spark):
     files = [("r/LICENSE", "Released under the MIT License."), ("r/a/b.txt", "nothing"), ("r/c.txt", "x\nThis work is licensed under the GNU General Public License, version 3.\ny"),
              ("other/d.txt", None), (None, ""), ("r/a/e.txt", "He lost his driving licence in version 3 of the story.")]
