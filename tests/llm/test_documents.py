@@ -2,6 +2,7 @@
 
 import math
 import random
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -153,6 +154,44 @@ def test_licences(spark):
                      "other/d.txt": (None, None), None: (None, None), "r/a/e.txt": ("MIT", "r/LICENSE")}
 
 
+def test_whole_licence_texts(spark):
+    """Files made up for the test, with the usual wording of licences in other line lengths."""
+    def wrapped(text: str, width: int = 60, sign: str = "") -> str:
+        return "\n".join(textwrap.fill(part, width, initial_indent=sign, subsequent_indent=sign) if part.strip() else sign
+                         for part in text.split("\n\n") for part in (part, ""))
+
+    notice = "Copyright (c) 2001 A. Writer\n\n"
+    bsd = licences.BSD_CONDITIONS + licences.BSD_DISCLAIMER
+    bsd3 = licences.BSD_CONDITIONS + licences.BSD_THIRD_CONDITION + licences.BSD_DISCLAIMER
+    gpl = "\n   GNU GENERAL PUBLIC LICENSE\n     Version 2, June 1991\n\n" + "Everyone is permitted to copy this license document. " * 40
+    files = {"LICENSE": notice + wrapped(licences.MIT), "x.c": "int x;", "a/LICENSE": notice + wrapped(bsd3, 72), "a/x.c": "int x;",
+             "b/UNLICENSE": wrapped(licences.UNLICENSE), "b/deep/er/x.c": None, "c/COPYING.txt": notice + wrapped(licences.ISC), "c/x.c": "",
+             "d/LICENSE-BSD": "BSD license\n" + notice + wrapped(bsd), "d/x.c": "int x;", "e/COPYING": gpl, "e/x.c": "int x;",
+             "a/own.py": wrapped(notice + licences.ISC, 70, "# ") + "\nprint(1)\n", "a/own.c": "/*\n" + wrapped(notice + bsd, 70, " * ") + "\n */\nint x;",
+             "a/plain.md": "# Heading\n\nNothing about rights.", "f/LICENSE": "Grilled aubergines need salt and time. " * 50}
+    found = {r["path"]: r["licence"] for r in licences.scan_licences(spark.createDataFrame(list(files.items()), "path string, text string")).collect()}
+    assert found == {"LICENSE": "MIT", "x.c": "MIT", "a/LICENSE": "BSD-3-Clause", "a/x.c": "BSD-3-Clause", "b/UNLICENSE": "Unlicense",
+                     "b/deep/er/x.c": "Unlicense", "c/COPYING.txt": "ISC", "c/x.c": "ISC", "d/LICENSE-BSD": "BSD-2-Clause", "d/x.c": "BSD-2-Clause",
+                     "e/COPYING": "GPL-2.0-only", "e/x.c": "GPL-2.0-only", "a/own.py": "ISC", "a/own.c": "BSD-2-Clause",
+                     "a/plain.md": "BSD-3-Clause", "f/LICENSE": "MIT"}
+
+
+def test_licence_cosines(spark):
+    parts, templates = ["a b b c", "b c d", "e f", "a a"], {"X": ["a b c"], "Y": ["c d", "a"]}
+    texts = parts + [t for ts in templates.values() for t in ts]
+    df = Counter(w for t in texts for w in set(t.split()))
+    vectors = [{w: n * (math.log(len(texts) / df[w]) + 1) for w, n in Counter(t.split()).items()} for t in texts]
+
+    def cosine(a, b):
+        return sum(v * b.get(w, 0) for w, v in a.items()) / math.hypot(*a.values()) / math.hypot(*b.values())
+
+    best = {part: max((cosine(vectors[i], vectors[4 + j]), name) for j, name in enumerate("XYY")) for i, part in enumerate(parts)}
+    rows = spark.createDataFrame([(p,) for p in parts], "part string").withColumn("digest", F.md5("part"))
+    found = licences.match_parts(rows, templates, 0.5).join(rows, "digest").collect()
+    assert {r["part"]: r["licence"] for r in found} == {p: name for p, (value, name) in best.items() if value >= 0.5}
+    assert all(math.isclose(r["cosine"], best[r["part"]][0]) for r in found)
+
+
 def test_quality_learns_held_out_texts():
     texts = [" ".join(prose(i, 60)) for i in range(200)]
     labels = [i % 2 for i in range(200)]
