@@ -18,7 +18,7 @@ the planner, which broadcasts them while their measured size is small.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +30,8 @@ from ratecraft.operators.factors import inner_products, latent_factors
 from ratecraft.operators.joint_effects import joint_effects
 from ratecraft.operators.loess import loess
 from ratecraft.operators.recommend import recommend_unrated
-from ratecraft.plans.prepare import RatingData
+from ratecraft.operators.versions import compare_levels, model_levels
+from ratecraft.plans.prepare import RatingData, widen
 from ratecraft.session import run_concurrently
 
 # Effect keys in fitting order, with the names used in reports.
@@ -331,16 +332,20 @@ class RatingModel:
         rows = lab.select("user_id", "item_id", "rating", "genres", "year", "weekday",
                           week_seconds("ts").alias("week_s"),
                           F.when(F.col("split") == "validation", TEST).otherwise(TRAIN).alias("split"))
+        return self._penalised_fit(rows, "final")
+
+    def _penalised_fit(self, rows: DataFrame, name: str) -> tuple[float, dict[str, DataFrame], DataFrame]:
+        """``mu, effects, rows`` of a fit on the training rows with the tuned penalties; effects are written as ``name_<effect>_effects``."""
         mu = rows.where(F.col("split") == TRAIN).agg(F.avg("rating")).first()[0]
         rows = self._ckpt(rows.withColumn("r_mean", F.col("rating") - F.lit(mu)))
         lam = self.lambdas()
         src, effects = "r_mean", {}
-        for key, name in TUNED_STAGES:
-            eff = self.ws.write(fit_effect(rows.where(F.col("split") == TRAIN), key, src, lam[f"lambda_{name}"]),
-                                f"final_{name}_effects")
-            dst = f"s_{name}"
+        for key, stage in TUNED_STAGES:
+            eff = self.ws.write(fit_effect(rows.where(F.col("split") == TRAIN), key, src, lam[f"lambda_{stage}"]),
+                                f"{name}_{stage}_effects")
+            dst = f"s_{stage}"
             rows = self._after_stage(_subtract(rows, eff, key, src, dst), key)
-            effects[name] = eff
+            effects[stage] = eff
             src = dst
         return mu, effects, rows
 
@@ -367,6 +372,26 @@ class RatingModel:
                        (F.count("*") - F.count("prediction")).alias("unscored"), F.lit(self.span).alias("span"),
                        F.sqrt(F.avg(error * error)).alias("rmse"))
 
+    # ---- refit on all ratings when new ones have arrived
+    def fit_version(self, wide: DataFrame, name: str) -> DataFrame:
+        """Fit the tuned model on all rows of a wide table and write it as one table: effect, level, n, value."""
+        rows = wide.select("user_id", "item_id", "rating", "genres", "year", week_seconds("ts").alias("week_s"), F.lit(TRAIN).alias("split"))
+        mu, effects, rows = self._penalised_fit(rows, name)
+        series = self._ckpt(weekly_series(rows, "s_year"))
+        weeks = series.select("week_s", "n").join(time_effect_table(series, self.span), "week_s", "left")
+        levels = [model_levels("week", weeks, "week_s", "f"),
+                  series.agg(F.sum("n").alias("n")).select(F.lit("mean").alias("effect"), F.lit(None).cast("string").alias("level"),
+                                                           F.coalesce("n", F.lit(0)).alias("n"), F.lit(mu).cast("double").alias("value"))]
+        for key, stage in TUNED_STAGES:
+            levels.append(model_levels(stage, effects[stage], key, "effect"))
+        return self.ws.write(reduce(DataFrame.unionByName, levels), f"{name}_model")
+
+    def refresh(self, current: DataFrame) -> DataFrame:
+        """How far each level of the model moves when it is fitted on the ``current`` ratings instead of the cleaned ones."""
+        wide = widen(current, self.data.items)
+        old, new = run_concurrently(lambda: self.fit_version(self.data.wide, "previous"), lambda: self.fit_version(wide, "refreshed"))
+        return compare_levels(old, new)
+
     # ---- what else the residuals tell
     def item_age_effect(self) -> DataFrame:
         """Mean training residual after item and user by the years between release and rating."""

@@ -524,6 +524,19 @@ def merge_rating_feed(spark: SparkSession, tables_dir: str, job_dir: str | None
     return data.ws.write(merged, "merged_ratings")
 
 
+def refresh_model(spark: SparkSession, tables_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Refit the model with the feed merged in, and show how far each effect moved.
+
+    Both versions and their effect tables are written. Penalties and span are
+    the tuned ones, so that changes come from the new ratings alone.
+    """
+    model = _fitted(spark, tables_dir)
+    out = job_dir or model.ws.table_path("feed_stream")
+    stream.land_feed(spark, model.data.feed_path, out)
+    merged = stream.merge_feed(model.data.clean, stream.landed_valid(spark, out))
+    return model.refresh(model.ws.write(merged, "merged_ratings"))
+
+
 def frozen_model(model: RatingModel) -> stream.FrozenModel:
     """The development refit of the tuned model, as static tables for scoring."""
     mu, effects, time, _ = model.final_fit
