@@ -1,7 +1,7 @@
 """Mix sources to target weights, in fixed-length blocks of words.
 
 Each source's words are packed end to end into blocks. The mix is a list of
-slots. A source has as many slots as its target needs; every slot draws its
+slots in output shards, each filled by the stretches of documents of one block. A source has as many slots as its target needs; every slot draws its
 output shard, so a shard's counts of each source are multinomial draws given
 those totals. A pseudorandom permutation of the source's block numbers says
 which block fills a slot, anew in each pass over the source.
@@ -20,7 +20,8 @@ BLOCK_WORDS = 512
 MAX_PASSES = 3
 SHARD_WORDS = 10_000_000
 _ROUNDS = 16
-_CHUNK = 1 << 16
+#: Slots that are laid out together.
+_CHUNK = 1 << 13
 
 
 def count_words(text: Column) -> Column:
@@ -93,9 +94,10 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_words:
                .withColumn("_passes", F.floor(F.col("_words") / F.col("source_size")))
                .withColumn("_rest", F.col("_words") % F.col("source_size"))
                .withColumn("_slots", F.col("_passes") * blocks + n_slots).filter("_slots > 0"))
-    # A large source has very many slots: they are laid out in chunks, in tasks of their own.
+    # A large source has very many slots: they are laid out in chunks, dealt to a fixed number of tasks, which Spark does not merge.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = (sources.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_slots") - 1) / _CHUNK))))
-              .repartition("source", "_chunk"))
+              .repartition(tasks, "source", "_chunk"))
     first = F.col("_chunk") * _CHUNK
     slots = chunks.withColumn("_slot", F.explode(F.sequence(first, F.least(first + _CHUNK, F.col("_slots")) - 1)))
     turn, slot = F.floor(F.col("_slot") / blocks), F.col("_slot") % blocks
@@ -110,12 +112,12 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_words:
 
 
 def pack_blocks(sizes: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The stretch of each block that each document fills: source_key, block, row, start, end.
+    """The stretch of each block that each document fills: source_key, block, row, doc_id, start, end, first_word.
 
     ``sizes`` has row, a number of its own for each document, doc_id, source
-    and size. ``start`` and ``end`` count words from the start of the block.
-    Documents of a source are laid end to end in order of doc_id; empty ones
-    fill no block.
+    and size. ``start`` and ``end`` count words from the start of the block,
+    ``first_word`` from the start of the document. Documents of a source are
+    laid end to end in order of doc_id; empty ones fill no block.
     """
     filled = sizes.filter("size > 0").select("row", "doc_id", "size", _key(F.col("source")).alias("source_key"))
     laid = running_total(filled, F.col("size"), ["doc_id", "row"], "_start", group="source_key")
@@ -123,12 +125,27 @@ def pack_blocks(sizes: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     last = F.floor((F.col("_start") + F.col("size") - 1) / block_words)
     at = F.col("block") * block_words
     return laid.withColumn("block", F.explode(F.sequence(first, last))).select(
-        "source_key", "block", "row", F.greatest(F.col("_start") - at, F.lit(0)).alias("start"),
-        F.least(F.col("_start") + F.col("size") - at, F.lit(block_words)).alias("end"))
+        "source_key", "block", "row", "doc_id", F.greatest(F.col("_start") - at, F.lit(0)).alias("start"),
+        F.least(F.col("_start") + F.col("size") - at, F.lit(block_words)).alias("end"),
+        F.greatest(at - F.col("_start"), F.lit(0)).alias("first_word"))
+
+
+def fill_slots(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, seed: int = 0) -> DataFrame:
+    """The mix itself: shard, source, pass, slot, start, row, doc_id, first_word, words.
+
+    Each row says that from its word ``start`` on, a slot holds ``words`` words
+    of a document, from the document's word ``first_word`` on. A shard, sorted
+    by source, pass and slot or in any other order, is one output file. For
+    ``sizes`` see ``pack_blocks``, for ``targets`` ``source_targets``.
+    """
+    slots = draw_slots(targets, block_words, shard_words, seed).withColumn("source_key", _key(F.col("source"))).withColumnRenamed("words", "_length")
+    words = F.least("_length", "end") - F.col("start")
+    return (slots.join(pack_blocks(sizes, block_words), ["source_key", "block"]).withColumn("words", words).filter("words > 0")
+            .select("shard", "source", "pass", "slot", "start", "row", "doc_id", "first_word", "words"))
 
 
 def mix(sizes: DataFrame, weights: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
-    """How many words a mix to target weights takes from each document.
+    """How many words a mix to target weights takes from each document, summed over the slots that it fills.
 
     ``sizes`` has doc_id, source and size (words, not null); other columns are
     ignored. Returns doc_id, source, size, source_size, target and taken, one
@@ -138,12 +155,7 @@ def mix(sizes: DataFrame, weights: DataFrame, block_words: int = BLOCK_WORDS, se
     work = Workspace(sizes.sparkSession)
     sizes = work.checkpoint(sizes.select("doc_id", "source", "size").withColumn("row", F.monotonically_increasing_id()))
     targets = work.checkpoint(source_targets(sizes, weights))
-    uses = (draw_slots(targets, block_words, seed=seed).groupBy(_key(F.col("source")).alias("source_key"), "block")
-            .agg(F.collect_list("words").alias("uses")))  # one use a pass at most
-    used = F.aggregate("uses", F.lit(0).cast("long"), lambda sum_, words: sum_ + F.greatest(
-        F.least(words, F.col("end")) - F.col("start"), F.lit(0)))
-    taken = (pack_blocks(sizes, block_words).join(uses, ["source_key", "block"])
-             .groupBy("row").agg(F.sum(used).alias("taken")))
+    taken = fill_slots(sizes, targets, block_words, seed=seed).groupBy("row").agg(F.sum("words").alias("taken"))
     named = targets.select(F.col("source").alias("_name"), "source_size", "target")
     return (sizes.join(named, F.col("source").eqNullSafe(F.col("_name")), "left").join(taken, "row", "left")
             .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))

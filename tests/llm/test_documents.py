@@ -122,6 +122,25 @@ def test_mix_meets_targets(docs):
     assert mixing.mix(sizes.limit(0), mixing.cyclic_weights(docs.limit(0), (1.0,))).collect() == []
 
 
+def test_slots_hold_the_words_of_their_blocks(spark):
+    """Every slot is filled without gaps; a pass over a source takes each word at most once; large sources use several shards."""
+    rng = random.Random(9)
+    docs = [(i, i // 2, ["a", "b", None][i % 3], rng.choice([0, 1, 7, 40, 300])) for i in range(120)]
+    sizes = spark.createDataFrame(docs, "row long, doc_id long, source string, size long")
+    targets = mixing.source_targets(sizes, mixing.cyclic_weights(sizes, (5.0, 1.0)))
+    slots, seen, shards = {}, Counter(), set()
+    for r in mixing.fill_slots(sizes, targets, block_words=32, shard_words=1000).collect():
+        slots.setdefault((r["source"], r["pass"], r["slot"], r["shard"]), []).append((r["start"], r["start"] + r["words"]))
+        assert docs[r["row"]][1:3] == (r["doc_id"], r["source"])
+        seen.update((r["pass"], r["row"], r["first_word"] + i) for i in range(r["words"]))
+        shards.add(r["shard"])
+    assert max(seen.values()) == 1 and all(0 <= word < docs[row][3] for _, row, word in seen) and len(shards) > 3
+    for stretches in slots.values():
+        stretches.sort()
+        assert stretches[0][0] == 0 and all(a[1] == b[0] for a, b in zip(stretches, stretches[1:])) and stretches[-1][1] <= 32
+    assert len({k[:3] for k in slots}) == len(slots)
+
+
 def test_permutation(spark):
     out = spark.range(1000).select(mixing.permuted(F.col("id"), F.lit(1000), F.lit("k")).alias("p")).toPandas()["p"]
     assert sorted(out) == list(range(1000)) and list(out) != list(range(1000))
