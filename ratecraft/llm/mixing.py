@@ -140,7 +140,8 @@ def fill_slots(sizes: DataFrame, targets: DataFrame, block_words: int = BLOCK_WO
     """
     slots = draw_slots(targets, block_words, shard_words, seed).withColumn("source_key", _key(F.col("source"))).withColumnRenamed("words", "_length")
     words = F.least("_length", "end") - F.col("start")
-    return (slots.join(pack_blocks(sizes, block_words), ["source_key", "block"]).withColumn("words", words).filter("words > 0")
+    # Spark takes the slots for a small table, as they are laid out from few rows, and would broadcast them.
+    return (slots.hint("merge").join(pack_blocks(sizes, block_words), ["source_key", "block"]).withColumn("words", words).filter("words > 0")
             .select("shard", "source", "pass", "slot", "start", "row", "doc_id", "first_word", "words"))
 
 
