@@ -25,12 +25,18 @@ values than that, so the exact step works on a small share of the column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
 
 
+def count_below(bounds: Column, value: Column, most: int) -> Column:
+    """How many of at most ``most`` ascending ``bounds`` are strictly below the value, by halving; equal values count alike."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(most.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda n, step: n + F.when(F.get(bounds, n + step - 1) < value, step).otherwise(0))
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None,
                     buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Columns ``by..., m, q`` with ``q`` the array of exact quantiles at ``probs``.
@@ -49,9 +55,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str]
     if cuts:
         bounds = vals.groupBy(*gg).agg(
             F.percentile_approx("_v", F.array(*[F.lit(c) for c in cuts]), 10 * buckets).alias("_bounds"))
-        # Bucket = number of boundaries strictly below the value; equal values share a bucket.
         bucketed = (per_value.join(F.broadcast(bounds), gg, "inner")
-                    .select(*gg, "_v", "_w", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))).alias("_bk")))
+                    .select(*gg, "_v", "_w", count_below(F.col("_bounds"), F.col("_v"), len(cuts)).alias("_bk")))
     else:
         bucketed = per_value.withColumn("_bk", F.lit(0))
 

@@ -264,7 +264,7 @@ def rating_profile(data: RatingData) -> DataFrame:
     quantile, whose memory does not grow with the number of distinct times
     or ids.
     """
-    wide = data.wide
+    wide = data.clean.join(data.items.select("item_id", "year"), "item_id", "left")
     long = wide.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in PROFILE_COLUMNS
     ])).alias("cell")).select("cell.column", "cell.v")

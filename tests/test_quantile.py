@@ -5,7 +5,9 @@ import random
 import numpy as np
 import pytest
 
-from ratecraft.operators.quantile import exact_quantiles
+from pyspark.sql import functions as F
+
+from ratecraft.operators.quantile import count_below, exact_quantiles
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0, 0.1, 0.999]
 
@@ -36,3 +38,12 @@ def test_exact_quantiles_without_groups(spark):
     (row,) = exact_quantiles(df, "v", [0.5, 0.9]).collect()
     assert row["m"] == 5
     assert np.allclose(row["q"], np.quantile([3, 1, 2, 2, 10], [0.5, 0.9]))
+
+
+@pytest.mark.parametrize("size", [1, 3, 4, 255])
+def test_count_below_matches_numpy(spark, size):
+    bounds = sorted(float(x // 2) for x in range(size))  # most bounds occur twice
+    values = [-1.0, *np.arange(0, size, 0.5).tolist()]
+    df = spark.createDataFrame([(v, bounds) for v in values], "v double, bounds array<double>")
+    got = {r["v"]: r["n"] for r in df.select("v", count_below(F.col("bounds"), F.col("v"), size).alias("n")).collect()}
+    assert got == {v: int(np.searchsorted(bounds, v)) for v in values}
