@@ -97,13 +97,14 @@ def spline_trend(df: DataFrame, x: str, y: str, by: list[str] | None = None,
     group_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data.select(*g).schema.fields)
     knots = spark.createDataFrame([(*r[:-1], _clamped(r["_v"], nb).tolist(), r["_v"]) for r in spread],
                                   f"{group_schema}, _t array<double>, _v array<double>")
+    # Rows with the same x have the same basis, which is computed once for them.
+    alike = data.groupBy(*g, "_x").agg(F.count("*").alias("_w"), F.sum("_y").alias("_y"), F.sum(F.col("_y") * F.col("_y")).alias("_yy"))
     # One row per group, so the knots are bounded by the number of groups.
-    staged = _with_basis(data.join(F.broadcast(knots), g, "inner"), nb)
-    sums = ([F.sum(F.col(f"_b{i}") * F.col(f"_b{j}")).alias(f"_g{i}_{j}") for i in range(nb) for j in range(i, nb)]
+    staged = _with_basis(alike.join(F.broadcast(knots), g, "inner"), nb)
+    sums = ([F.sum(F.col("_w") * F.col(f"_b{i}") * F.col(f"_b{j}")).alias(f"_g{i}_{j}") for i in range(nb) for j in range(i, nb)]
             + [F.sum(F.col(f"_b{i}") * F.col("_y")).alias(f"_r{i}") for i in range(nb)]
-            + [F.sum(F.col("_y") * F.col("_y")).alias("_yy"), F.count("*").alias("_n"),
-               F.first("_t").alias("_t"), F.first("_v").alias("_v")]
-            + [F.sum(f"_b{i}").alias(f"_s{i}") for i in range(nb)])
+            + [F.sum("_yy").alias("_yy"), F.sum("_w").alias("_n"), F.first("_t").alias("_t"), F.first("_v").alias("_v")]
+            + [F.sum(F.col("_w") * F.col(f"_b{i}")).alias(f"_s{i}") for i in range(nb)])
     summaries = staged.groupBy(*g).agg(*sums).collect()
 
     rows = []

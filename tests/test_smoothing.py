@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from ratecraft.operators.loess import loess, loess_at_points, smooth_band
+from ratecraft.operators import spline
 from ratecraft.operators.spline import spline_trend
 
 
@@ -70,3 +71,12 @@ def test_spline_resolves_small_counts(spark):
     small = [r for r in fit if r["x"] <= 10]
     assert len(small) > 60
     assert all(abs(r["smooth"] - min(r["x"], 4)) < 0.25 for r in small)
+
+
+def test_spline_computes_the_basis_once_for_equal_x(spark, monkeypatch):
+    rows = [(float(x), float(np.sin(x / 9)) + n / 10) for x in range(40) for n in range(x % 5 + 1)]
+    sizes, with_basis = [], spline._with_basis
+    monkeypatch.setattr(spline, "_with_basis", lambda df, basis: sizes.append(df.count()) or with_basis(df, basis))
+    fit = spline_trend(spark.createDataFrame(rows, "x double, y double"), "x", "y").collect()
+    assert sizes == [40]
+    assert sum(r["support"] for r in fit) > 0 and all(r["se"] > 0 for r in fit)
