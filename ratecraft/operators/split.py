@@ -68,7 +68,8 @@ def stratified_holdout(df: DataFrame, p: float, seed: int = 1, value: str = "rat
                        breaks: list[float] | None = None) -> DataFrame:
     """Add ``stratum`` and ``held_out`` to every row of ``df`` (keys must be unique).
 
-    ``df`` should be a materialised table: it is scanned several times.
+    ``df`` should be a materialised table: it is scanned several times. The
+    result follows from each row alone and costs one hash to compute again.
     """
     brk = breaks if breaks is not None else rating_breaks(df, value)
     h = order_hash(seed, user, item)
@@ -108,14 +109,10 @@ def stratified_holdout(df: DataFrame, p: float, seed: int = 1, value: str = "rat
             .where(F.col("_rk") == need2).select("stratum", "_h", user, item).collect()}
 
     held = F.lit(False)
-    for s, (d0, _) in level0.items():
-        d1 = level1[s][0]
-        lh, lu, li = F.lit(last[s]["_h"]), F.lit(last[s][user]), F.lit(last[s][item])
-        up_to_last = ((F.col("_h") < lh) | ((F.col("_h") == lh) & (
-            (F.col(user) < lu) | ((F.col(user) == lu) & (F.col(item) <= li)))))
-        rule = ((F.col("_d0") < d0) | ((F.col("_d0") == d0) & (F.col("_d1") < d1))
-                | ((F.col("_d0") == d0) & (F.col("_d1") == d1) & up_to_last))
-        held = F.when(F.col("stratum") == s, rule).otherwise(held)
+    for s in level0:
+        # The digits begin the hash, so its order alone tells the rows up to the last one.
+        up_to_last = F.struct("_h", user, item) <= F.struct(*[F.lit(last[s][c]).alias(c) for c in ("_h", user, item)])
+        held = F.when(F.col("stratum") == s, up_to_last).otherwise(held)
     return staged.withColumn("held_out", held).drop("_h", "_d0", "_d1")
 
 
@@ -154,5 +151,5 @@ def coverage_repair(df: DataFrame, user: str = "user_id", item: str = "item_id")
     checked = checked.withColumns({
         "moved": F.col("unseen_item") | F.col("unseen_user"),
     }).withColumn("held_out", ~F.col("moved"))
-    rest = kept.withColumns({"unseen_item": F.lit(False), "unseen_user": F.lit(False), "moved": F.lit(False)})
+    rest = kept.withColumns({name: F.lit(False) for name in ("held_out", "unseen_item", "unseen_user", "moved")})
     return rest.unionByName(checked)

@@ -308,7 +308,7 @@ def split_summary(data: RatingData) -> DataFrame:
 
 
 def split_strata(data: RatingData) -> DataFrame:
-    v = strata_table(data.wide, VALIDATION_SHARE).withColumn("stage", F.lit("validation"))
+    v = strata_table(data.clean, VALIDATION_SHARE).withColumn("stage", F.lit("validation"))
     t = strata_table(data.development, TEST_SHARE).withColumn("stage", F.lit("test"))
     return v.unionByName(t).select("stage", "stratum", "lower", "upper", "n", "held_out")
 

@@ -5,15 +5,13 @@
 Effects are fitted once, in order, each on the residual the earlier ones
 leave. Train and test rows travel together in one table with a ``split``
 label and one residual column per stage, so one aggregation gives both the
-training sums of a stage and the test moments its penalty sweep needs. The
-residual table is written after the item and user stages, whose effect
-tables grow with the data; that keeps the plan short and makes a lost
-executor cost one stage, not the whole chain. Genre-set, year and weekday
-effects are small by nature and are applied on top by broadcast lookups.
-
-User effects grow with the data and are joined with a shuffle (adaptive
-execution splits a skewed user if there is one); item effects are left to
-the planner, which broadcasts them while their measured size is small.
+training sums of a stage and the test moments its penalty sweep needs.
+
+Item, genre-set, year and weekday effects are no larger than the catalogue or
+the calendar, and are applied by broadcast lookups. User effects grow with the
+data. The ratings are stored dealt by user, so they are not shuffled to fit
+and join these effects. The rows are written once in a chain, after the user
+stage, with the one residual that the later stages start from.
 """
 
 from __future__ import annotations
@@ -58,17 +56,18 @@ def _shrunk(moments: DataFrame, key: str, lam: float) -> DataFrame:
                     (F.col("S") / (F.col("n") + F.lit(float(lam)))).alias("effect")))
 
 
-# Keys whose effect tables grow with the data (one row per item or user). After
-# these stages the residual rows are written; the effects of bounded keys
-# (genre set: bounded by the catalogue; release year and weekday: by the
-# calendar) are applied on top as broadcast lookups, with no full-table write.
-GROWING_KEYS = {"item_id", "user_id"}
+# The key whose effect table grows with the data. After its stage the residual
+# rows are written; the effects of the other keys are applied as broadcast
+# lookups, with no full-table write.
+GROWING_KEY = "user_id"
 
 
 def _subtract(rows: DataFrame, effect: DataFrame, key: str, src: str, dst: str) -> DataFrame:
-    table = F.broadcast(effect) if key not in GROWING_KEYS else effect
-    return (lookup_effect(rows, table, key, "_b")
-            .withColumn(dst, F.col(src) - F.col("_b")).drop("_b"))
+    if key == GROWING_KEY:  # never null; a plain equality keeps to the way the rows are dealt
+        found = rows.join(effect.select(key, F.col("effect").alias("_b")), key, "left")
+    else:
+        found = lookup_effect(rows, F.broadcast(effect), key, "_b")
+    return found.withColumn(dst, F.col(src) - F.col("_b")).drop("_b")
 
 
 def weekly_series(rows: DataFrame, resid: str) -> DataFrame:
@@ -142,7 +141,7 @@ class RatingModel:
 
     def _after_stage(self, df: DataFrame, key: str) -> DataFrame:
         """Residual rows after fitting ``key``: written when its effect table grows with the data."""
-        return self._ckpt(df) if key in GROWING_KEYS else df
+        return self._ckpt(df) if key == GROWING_KEY else df
 
     # ---- base rows and the training mean
     @cached_property
@@ -156,7 +155,7 @@ class RatingModel:
 
     @cached_property
     def base(self) -> DataFrame:
-        return self._ckpt(self.data.model_rows.withColumn("r_mean", F.col("rating") - F.lit(self.mu)))
+        return self.data.model_rows.withColumn("r_mean", F.col("rating") - F.lit(self.mu))
 
     def fit_chains(self, tags: bool = False) -> None:
         """Fit the plain chain (with the span search) and the penalised chain side by side.
@@ -176,7 +175,7 @@ class RatingModel:
 
     # ---- plain (unpenalised) chain, fitted only as far as a caller needs
     def plain_after(self, name: str) -> DataFrame:
-        """Train and test rows with residual columns up to ``r_<name>``."""
+        """Train and test rows with residual columns up to ``r_<name>``; from the user stage on without ``r_item``."""
         names = [n for _, n in PLAIN_STAGES]
         target = names.index(name)
         if not hasattr(self, "_plain_steps"):
@@ -187,9 +186,17 @@ class RatingModel:
             rows = self._plain_steps[-1][0] if self._plain_steps else self.base
             src = f"r_{PLAIN_STAGES[i - 1][1]}" if i else "r_mean"
             eff = self.ws.write(fit_effect(rows.where(F.col("split") == TRAIN), key, src), f"plain_{stage}_effects")
-            self._plain_steps.append((self._after_stage(_subtract(rows, eff, key, src, f"r_{stage}"), key), eff))
+            rows = _subtract(rows, eff, key, src, f"r_{stage}")
+            if key == GROWING_KEY:
+                rows = self._ckpt(rows.drop("r_mean", "r_item")).withColumn("r_mean", F.col("rating") - F.lit(self.mu))
+            self._plain_steps.append((rows, eff))
         return self._plain_steps[target][0]
 
+    def plain_test_rows(self, name: str) -> DataFrame:
+        """Test rows with all residual columns up to ``r_<name>``."""
+        test = self.plain_after(name).where(F.col("split") == TEST)
+        return test if "r_item" in test.columns else _subtract(test, self.plain_effect("item"), "item_id", "r_mean", "r_item")
+
     @property
     def plain_rows(self) -> DataFrame:
         return self.plain_after("weekday")
@@ -242,7 +249,7 @@ class RatingModel:
                 lam = lambdas[0]
             eff = self.ws.write(_shrunk(moments, key, lam), f"regularized_{name}_effects")
             dst = f"s_{name}"
-            rows = self._after_stage(_subtract(rows, eff, key, src, dst), key)
+            rows = self._after_stage(_subtract(rows, eff, key, src, dst).drop(src), key)
             effects[name] = eff
             choices.append((f"lambda_{name}", lam, rmse))
             src = dst
@@ -287,7 +294,7 @@ class RatingModel:
         return time_effect_table(weekly_series(self.plain_rows, "r_weekday"), self.span)
 
     def leaderboard(self) -> DataFrame:
-        test = self.plain_rows.where(F.col("split") == TEST)
+        test = self.plain_test_rows("weekday")
         _, tag_sums = self.tag_effects
         test = test.join(tag_sums, test["genres"].eqNullSafe(tag_sums["genres"]), "left").drop(tag_sums["genres"])
         test = test.withColumn("tag_sum", F.when(F.col("genres").isNull(), F.lit(0.0)).otherwise(F.col("tag_sum")))
@@ -329,7 +336,7 @@ class RatingModel:
     def final_effects(self) -> tuple[float, dict[str, DataFrame], DataFrame]:
         """``mu, effects, rows`` of the development refit without its time effect; rows hold what is left of each rating."""
         lab = self.data.labelled
-        rows = lab.select("user_id", "item_id", "rating", "genres", "year", "weekday",
+        rows = lab.select("user_id", "item_id", "rating", "genres", "year",
                           week_seconds("ts").alias("week_s"),
                           F.when(F.col("split") == "validation", TEST).otherwise(TRAIN).alias("split"))
         return self._penalised_fit(rows, "final")
@@ -337,14 +344,14 @@ class RatingModel:
     def _penalised_fit(self, rows: DataFrame, name: str) -> tuple[float, dict[str, DataFrame], DataFrame]:
         """``mu, effects, rows`` of a fit on the training rows with the tuned penalties; effects are written as ``name_<effect>_effects``."""
         mu = rows.where(F.col("split") == TRAIN).agg(F.avg("rating")).first()[0]
-        rows = self._ckpt(rows.withColumn("r_mean", F.col("rating") - F.lit(mu)))
+        rows = rows.withColumn("r_mean", F.col("rating") - F.lit(mu))
         lam = self.lambdas()
         src, effects = "r_mean", {}
         for key, stage in TUNED_STAGES:
             eff = self.ws.write(fit_effect(rows.where(F.col("split") == TRAIN), key, src, lam[f"lambda_{stage}"]),
                                 f"{name}_{stage}_effects")
             dst = f"s_{stage}"
-            rows = self._after_stage(_subtract(rows, eff, key, src, dst), key)
+            rows = self._after_stage(_subtract(rows, eff, key, src, dst).drop(src), key)
             effects[stage] = eff
             src = dst
         return mu, effects, rows
@@ -376,6 +383,7 @@ class RatingModel:
     def fit_version(self, wide: DataFrame, name: str) -> DataFrame:
         """Fit the tuned model on all rows of a wide table and write it as one table: effect, level, n, value."""
         rows = wide.select("user_id", "item_id", "rating", "genres", "year", week_seconds("ts").alias("week_s"), F.lit(TRAIN).alias("split"))
+        rows = self.ws.write_dealt(self.ws.deal(rows, "user_id"), f"{name}_ratings", "user_id")
         mu, effects, rows = self._penalised_fit(rows, name)
         series = self._ckpt(weekly_series(rows, "s_year"))
         weeks = series.select("week_s", "n").join(time_effect_table(series, self.span), "week_s", "left")
@@ -388,29 +396,26 @@ class RatingModel:
 
     def refresh(self, current: DataFrame) -> DataFrame:
         """How far each level of the model moves when it is fitted on the ``current`` ratings instead of the cleaned ones."""
-        wide = widen(current, self.data.items)
-        old, new = run_concurrently(lambda: self.fit_version(self.data.wide, "previous"), lambda: self.fit_version(wide, "refreshed"))
+        wide = [widen(ratings, self.data.items) for ratings in (self.data.clean, current)]
+        old, new = run_concurrently(lambda: self.fit_version(wide[0], "previous"), lambda: self.fit_version(wide[1], "refreshed"))
         return compare_levels(old, new)
 
     # ---- what else the residuals tell
     def item_age_effect(self) -> DataFrame:
         """Mean training residual after item and user by the years between release and rating."""
         left = self.plain_after("user").where(F.col("split") == TRAIN)
-        times = self.data.split(TRAIN).select("user_id", "item_id", F.year("date").alias("rated"))
-        ages = left.join(times, ["user_id", "item_id"]).groupBy((F.col("rated") - F.col("year")).alias("age")).agg(
+        ages = left.groupBy((F.col("rated") - F.col("year")).alias("age")).agg(
             F.count("*").alias("n"), F.sum("r_user").alias("resid_sum"))
         return ages.select("age", "n", *[F.when(F.abs(c) < 1e-9, 0.0).otherwise(c).alias(name)
                                          for c, name in ((F.col("resid_sum"), "resid_sum"), (F.col("resid_sum") / F.col("n"), "effect"))])
 
     def further_effects(self, as_of: int = 2018) -> DataFrame:
         """Whether frequency of rating, age, or drift over the years would lower the error that the penalised effects leave."""
-        wide = self.data.wide
-        of_items = wide.groupBy("item_id").agg(F.count("*").alias("item_rows"))
-        of_users = wide.groupBy("user_id", week_seconds("ts").alias("week_s")).agg(F.count("*").alias("week_rows"))
-        rated = F.year("date").alias("rated")
-        rows = (self.tuned[0].select("user_id", "item_id", "genres", "year", "week_s", "split", F.col("s_year").alias("r"))
-                .join(wide.select("user_id", "item_id", rated), ["user_id", "item_id"])
-                .join(of_items, "item_id").join(of_users, ["user_id", "week_s"]))
+        clean = self.data.clean
+        of_items = clean.groupBy("item_id").agg(F.count("*").alias("item_rows"))
+        of_users = clean.groupBy("user_id", week_seconds("ts").alias("week_s")).agg(F.count("*").alias("week_rows"))
+        rows = (self.tuned[0].select("user_id", "item_id", "genres", "year", "week_s", "rated", "split", F.col("s_year").alias("r"))
+                .join(F.broadcast(of_items), "item_id").join(of_users, ["user_id", "week_s"]))
         frequency = F.bround(F.when(F.col("year") < as_of, F.col("item_rows") / (F.lit(as_of) - F.col("year"))))
         none = F.lit(None)
         levels = {"item_frequency": (none, frequency), "user_frequency": (none, F.col("week_rows")),

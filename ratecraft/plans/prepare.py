@@ -5,6 +5,10 @@ once, written under the run's folder in the shared checkpoint location, and
 read back, so later stages start from files: the cleaned ratings and their
 quarantine, the parsed catalogue and its rejects, the wide table and the
 split labels.
+
+Ratings are dealt to buckets by user when they are cleaned and stay so. The
+splits hold no more of a rating than they need: what follows from its time or
+its item is attached when it is read.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from ratecraft.sources.ratings import clean_ratings, rating_quarantine, read_rat
 WIDE_COLUMNS = ["user_id", "item_id", "rating", "ts", "title", "year", "genres",
                 "date", "weekday", "week"]
 
+RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
+
 VALIDATION_SHARE = 0.1
 TEST_SHARE = 0.2
 SPLIT_SEED = 1
@@ -79,7 +85,7 @@ class RatingData:
     @cached_property
     def clean(self) -> DataFrame:
         self.ws.write(rating_quarantine(self.raw_ratings), "rating_quarantine")
-        return self.ws.write(clean_ratings(self.raw_ratings), "clean_ratings")
+        return self.ws.write_dealt(clean_ratings(self.ws.deal(self.raw_ratings, "user_id")), "clean_ratings", "user_id")
 
     @cached_property
     def items(self) -> DataFrame:
@@ -101,33 +107,29 @@ class RatingData:
         return widen(clean_ratings(self.raw_ratings), parse_catalogue(self.raw_lines))
 
     # split labels
-    def _stage(self, rows: DataFrame, p: float) -> DataFrame:
-        # The hold-out is written before the repair reads it in several branches.
-        held = self.ws.checkpoint(stratified_holdout(rows, p, SPLIT_SEED))
-        return coverage_repair(held)
-
     @cached_property
     def stage_validation(self) -> DataFrame:
-        """Wide rows with the first hold-out (validation) before and after repair."""
-        return self.ws.write(self._stage(self.wide, VALIDATION_SHARE), "stage_validation")
+        """Cleaned ratings with the first hold-out (validation) before and after repair."""
+        held = coverage_repair(stratified_holdout(self.clean, VALIDATION_SHARE, SPLIT_SEED))
+        return self.ws.write_dealt(held, "stage_validation", "user_id")
 
     @cached_property
     def development(self) -> DataFrame:
-        return self.stage_validation.where(~F.col("held_out")).select(*WIDE_COLUMNS)
+        return self.stage_validation.where(~F.col("held_out")).select(*RATING_COLUMNS)
 
     @cached_property
     def stage_test(self) -> DataFrame:
-        return self.ws.write(self._stage(self.development, TEST_SHARE), "stage_test")
+        """Development ratings with the second hold-out (test); not written, as the labels are."""
+        return coverage_repair(stratified_holdout(self.development, TEST_SHARE, SPLIT_SEED))
 
     @cached_property
     def labelled(self) -> DataFrame:
-        """Every wide row with ``split`` in train, test, validation."""
-        validation = (self.stage_validation.where(F.col("held_out")).select(*WIDE_COLUMNS)
-                      .withColumn("split", F.lit("validation")))
-        dev = (self.stage_test.select(*WIDE_COLUMNS, "held_out")
-               .withColumn("split", F.when(F.col("held_out"), "test").otherwise("train"))
-               .drop("held_out"))
-        return self.ws.write(dev.unionByName(validation), "labelled_ratings")
+        """Every cleaned rating with its item's year and genres and ``split`` in train, test, validation."""
+        validation = self.stage_validation.where(F.col("held_out")).select(*RATING_COLUMNS, F.lit("validation").alias("split"))
+        dev = self.stage_test.select(*RATING_COLUMNS, F.when(F.col("held_out"), "test").otherwise("train").alias("split"))
+        # Broadcast, as the catalogue is small, so that the ratings stay dealt by user.
+        catalogue = F.broadcast(self.items.select("item_id", "year", "genres"))
+        return self.ws.write_dealt(dev.unionByName(validation).join(catalogue, "item_id", "left"), "labelled_ratings", "user_id")
 
     def split(self, name: str) -> DataFrame:
         return self.labelled.where(F.col("split") == name)
@@ -136,8 +138,8 @@ class RatingData:
     def model_rows(self) -> DataFrame:
         """Train and test rows with the columns the rating model uses."""
         return (self.labelled.where(F.col("split").isin("train", "test"))
-                .select("user_id", "item_id", "rating", "genres", "year", "weekday",
-                        week_seconds("ts").alias("week_s"), "split"))
+                .select("user_id", "item_id", "rating", "genres", "year", weekday_name("ts").alias("weekday"),
+                        week_seconds("ts").alias("week_s"), F.year(F.timestamp_seconds("ts")).alias("rated"), "split"))
 
 
 def week_of(ts_col: str = "ts"):

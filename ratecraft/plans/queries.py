@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecraft.functions.calendar import week_seconds
 from ratecraft.operators import cluster
 from ratecraft.operators.histogram import histogram
 from ratecraft.operators.quantile import exact_quantiles
@@ -293,7 +294,7 @@ def tag_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def baseline_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much item and user effects improve test error over the global mean."""
     m = _model(spark, tables_dir)
-    test = m.plain_after("user").where(F.col("split") == "test")
+    test = m.plain_test_rows("user")
     names = [("mean", "r_mean"), ("item", "r_item"), ("item_user", "r_user")]
     cols = [c for name, r in names for c in rmse_columns(F.col("rating"), F.col("rating") - F.col(r), name)]
     stack = ", ".join(f"{i + 1}, '{n}', `{n}__rmse`, `{n}__unscored`" for i, (n, _) in enumerate(names))
@@ -333,7 +334,7 @@ def regularized_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def time_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = _model(spark, tables_dir)
-    weeks = m.data.wide.select(F.unix_seconds("week").alias("week_s")).distinct()
+    weeks = m.data.clean.select(week_seconds("ts").alias("week_s")).distinct()
     series = m.tuned_series.select("week_s", F.lit(True).alias("in_train"))
     return (weeks.join(series, "week_s", "left").join(m.time_effect, "week_s", "left")
             .select(F.timestamp_seconds("week_s").alias("week"),
