@@ -9,9 +9,9 @@ training sums of a stage and the test moments its penalty sweep needs.
 
 Item, genre-set, year and weekday effects are no larger than the catalogue or
 the calendar, and are applied by broadcast lookups. User effects grow with the
-data. The ratings are stored dealt by user, so they are not shuffled to fit
-and join these effects. The rows are written once in a chain, after the user
-stage, with the one residual that the later stages start from.
+data. They are stored dealt by user, as the ratings are, so that neither is
+shuffled or sorted to join them. A residual follows from its rating and a few
+lookups, so the rows are never written again with their residuals.
 """
 
 from __future__ import annotations
@@ -56,15 +56,14 @@ def _shrunk(moments: DataFrame, key: str, lam: float) -> DataFrame:
                     (F.col("S") / (F.col("n") + F.lit(float(lam)))).alias("effect")))
 
 
-# The key whose effect table grows with the data. After its stage the residual
-# rows are written; the effects of the other keys are applied as broadcast
-# lookups, with no full-table write.
+# The key whose effect table grows with the data and is dealt like the ratings.
+# The effects of the other keys are applied as broadcast lookups.
 GROWING_KEY = "user_id"
 
 
 def _subtract(rows: DataFrame, effect: DataFrame, key: str, src: str, dst: str) -> DataFrame:
     if key == GROWING_KEY:  # never null; a plain equality keeps to the way the rows are dealt
-        found = rows.join(effect.select(key, F.col("effect").alias("_b")), key, "left")
+        found = rows.join(effect.select(key, F.col("effect").alias("_b")).hint("shuffle_hash"), key, "left")
     else:
         found = lookup_effect(rows, F.broadcast(effect), key, "_b")
     return found.withColumn(dst, F.col(src) - F.col("_b")).drop("_b")
@@ -139,9 +138,8 @@ class RatingModel:
     def _ckpt(self, df: DataFrame) -> DataFrame:
         return self.ws.checkpoint(df)
 
-    def _after_stage(self, df: DataFrame, key: str) -> DataFrame:
-        """Residual rows after fitting ``key``: written when its effect table grows with the data."""
-        return self._ckpt(df) if key == GROWING_KEY else df
+    def _write_effect(self, effect: DataFrame, key: str, name: str) -> DataFrame:
+        return self.ws.write_dealt(effect, name, key) if key == GROWING_KEY else self.ws.write(effect, name)
 
     # ---- base rows and the training mean
     @cached_property
@@ -185,10 +183,10 @@ class RatingModel:
             key, stage = PLAIN_STAGES[i]
             rows = self._plain_steps[-1][0] if self._plain_steps else self.base
             src = f"r_{PLAIN_STAGES[i - 1][1]}" if i else "r_mean"
-            eff = self.ws.write(fit_effect(rows.where(F.col("split") == TRAIN), key, src), f"plain_{stage}_effects")
+            eff = self._write_effect(fit_effect(rows.where(F.col("split") == TRAIN), key, src), key, f"plain_{stage}_effects")
             rows = _subtract(rows, eff, key, src, f"r_{stage}")
             if key == GROWING_KEY:
-                rows = self._ckpt(rows.drop("r_mean", "r_item")).withColumn("r_mean", F.col("rating") - F.lit(self.mu))
+                rows = rows.drop("r_mean", "r_item").withColumn("r_mean", F.col("rating") - F.lit(self.mu))
             self._plain_steps.append((rows, eff))
         return self._plain_steps[target][0]
 
@@ -230,7 +228,8 @@ class RatingModel:
 
     # ---- penalty search, one frozen stage after another
     def _curve(self, rows: DataFrame, key: str, src: str, lambdas: list[float]) -> tuple[DataFrame, DataFrame]:
-        moments = self._ckpt(level_moments(rows, key, src))
+        moments = level_moments(rows, key, src)
+        moments = self.ws.write_dealt(moments, f"{src}_{key}_moments", key) if key == GROWING_KEY else self._ckpt(moments)
         return moments, penalty_curve(moments, lambdas)
 
     @cached_property
@@ -247,9 +246,9 @@ class RatingModel:
             lam, rmse = best_of(curve.collect(), "lambda")
             if lam is None:
                 lam = lambdas[0]
-            eff = self.ws.write(_shrunk(moments, key, lam), f"regularized_{name}_effects")
+            eff = self._write_effect(_shrunk(moments, key, lam), key, f"regularized_{name}_effects")
             dst = f"s_{name}"
-            rows = self._after_stage(_subtract(rows, eff, key, src, dst).drop(src), key)
+            rows = _subtract(rows, eff, key, src, dst).drop(src)
             effects[name] = eff
             choices.append((f"lambda_{name}", lam, rmse))
             src = dst
@@ -348,10 +347,10 @@ class RatingModel:
         lam = self.lambdas()
         src, effects = "r_mean", {}
         for key, stage in TUNED_STAGES:
-            eff = self.ws.write(fit_effect(rows.where(F.col("split") == TRAIN), key, src, lam[f"lambda_{stage}"]),
-                                f"{name}_{stage}_effects")
+            eff = self._write_effect(fit_effect(rows.where(F.col("split") == TRAIN), key, src, lam[f"lambda_{stage}"]), key,
+                                     f"{name}_{stage}_effects")
             dst = f"s_{stage}"
-            rows = self._after_stage(_subtract(rows, eff, key, src, dst).drop(src), key)
+            rows = _subtract(rows, eff, key, src, dst).drop(src)
             effects[stage] = eff
             src = dst
         return mu, effects, rows
