@@ -6,31 +6,34 @@ n rows the first ``ceil(n * p)`` rows in the order of
 ``md5('<seed>:<user_id>:<item_id>')``, user_id, item_id are held out.
 
 Exact per-stratum ranks normally need one sorted window per stratum, which
-would put a quarter of all rows into a single task. Instead the hash is cut
-into 16-bit digits. Counting rows per (stratum, first digit) is a tiny
-aggregation; a running sum over that table finds the digit where each
-stratum's quota runs out. Rows on the lower side are held, rows above are
-kept, and only rows on the boundary digit are refined with the next digit.
-After two digits (1 in 2^32 of a stratum) the few remaining boundary rows
-are ranked exactly with a window, and the key of the last one held becomes
-a threshold. The data is scanned a few times and never shuffled or joined,
-whatever its size or skew.
+would put a quarter of all rows into a single task. Instead the first 32 bits
+of the hash, the row's place, are cut into two 16-bit digits. Counting rows
+per (stratum, first digit) is a tiny aggregation; a running sum over that
+table finds the digit where each stratum's quota runs out. Rows on the lower
+side are held, rows above are kept, and only rows on the boundary digit are
+refined with the next digit. The few remaining boundary rows (1 in 2^32 of a
+stratum) are ranked exactly with a window, and the key of the last one held
+becomes a threshold. The data is scanned a few times and never shuffled or
+joined, whatever its size or skew. A table that is split several times can
+store the places, so that each row is hashed once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
-_DIGIT_CHARS = 4  # hex characters per refinement level, 16 bits
+_DIGIT_BITS = 16  # of a place, per refinement level
 
 
 def rating_breaks(df: DataFrame, value: str = "rating") -> list[float]:
     """Distinct exact quantiles of ``value`` (linear interpolation), ascending."""
-    qs = df.agg(F.percentile(F.col(value), F.array(*[F.lit(q) for q in QUANTILES])).alias("q")).first()["q"]
+    counts = df.groupBy(value).agg(F.count("*").alias("n"))
+    qs = counts.agg(F.percentile(F.col(value), F.array(*[F.lit(q) for q in QUANTILES]), F.col("n")).alias("q")).first()["q"]
     if qs is None:
         return []
     return sorted(set(float(q) for q in qs))
@@ -48,8 +51,9 @@ def order_hash(seed: int, user: str = "user_id", item: str = "item_id") -> Colum
     return F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(user).cast("string"), F.col(item).cast("string")))
 
 
-def _digit(h: Column, level: int) -> Column:
-    return F.conv(F.substring(h, level * _DIGIT_CHARS + 1, _DIGIT_CHARS), 16, 10).cast("int")
+def order_place(seed: int, user: str = "user_id", item: str = "item_id") -> Column:
+    """The first 32 bits of ``order_hash`` as an int that orders rows alike."""
+    return (F.conv(F.substring(order_hash(seed, user, item), 1, 8), 16, 10).cast("long") - (1 << 31)).cast("int")
 
 
 def _boundaries(counts: DataFrame, need_col: str) -> dict[int, tuple[int, int]]:
@@ -65,55 +69,54 @@ def _boundaries(counts: DataFrame, need_col: str) -> dict[int, tuple[int, int]]:
 
 def stratified_holdout(df: DataFrame, p: float, seed: int = 1, value: str = "rating",
                        user: str = "user_id", item: str = "item_id",
-                       breaks: list[float] | None = None) -> DataFrame:
+                       breaks: list[float] | None = None, place: str | None = None) -> DataFrame:
     """Add ``stratum`` and ``held_out`` to every row of ``df`` (keys must be unique).
 
-    ``df`` should be a materialised table: it is scanned several times. The
-    result follows from each row alone and costs one hash to compute again.
+    ``df`` should be a materialised table: it is scanned several times.
+    ``place`` names the column that holds the rows' ``order_place``, if stored.
     """
     brk = breaks if breaks is not None else rating_breaks(df, value)
-    h = order_hash(seed, user, item)
-    staged = df.withColumns({"stratum": stratum_of(F.col(value), brk), "_h": h})
-    staged = staged.withColumns({"_d0": _digit(F.col("_h"), 0), "_d1": _digit(F.col("_h"), 1)})
+    at = F.col(place) if place else order_place(seed, user, item)
+    staged = df.withColumns({"stratum": stratum_of(F.col(value), brk), "_at": at})
+    first, second = F.shiftright("_at", _DIGIT_BITS), F.col("_at").bitwiseAND((1 << _DIGIT_BITS) - 1)
 
-    counts0 = staged.groupBy("stratum", F.col("_d0").alias("digit")).agg(F.count("*").alias("cnt"))
+    counts0 = staged.groupBy("stratum", first.alias("digit")).agg(F.count("*").alias("cnt"))
     totals = counts0.groupBy("stratum").agg(F.sum("cnt").alias("n"))
     quota = totals.select("stratum", F.ceil(F.col("n") * F.lit(float(p))).alias("need"))
     level0 = _boundaries(counts0.join(quota, "stratum"), "need")
 
     if not level0:
-        return staged.withColumn("held_out", F.lit(False)).drop("_h", "_d0", "_d1")
+        return staged.withColumn("held_out", F.lit(False)).drop("_at")
 
     in_b0 = reduce(lambda a, b: a | b,
-                   [(F.col("stratum") == s) & (F.col("_d0") == d) for s, (d, _) in level0.items()])
+                   [(F.col("stratum") == s) & (first == d) for s, (d, _) in level0.items()])
     need1 = F.lit(None).cast("bigint")
     for s, (_, rest) in level0.items():
         need1 = F.when(F.col("stratum") == s, F.lit(rest)).otherwise(need1)
     counts1 = (staged.where(in_b0)
-               .groupBy("stratum", F.col("_d1").alias("digit")).agg(F.count("*").alias("cnt"))
+               .groupBy("stratum", second.alias("digit")).agg(F.count("*").alias("cnt"))
                .withColumn("need", need1))
     level1 = _boundaries(counts1, "need")
 
-    # The last boundary cell holds about n / 2^32 rows per stratum: rank them
+    # The last boundary place holds about n / 2^32 rows per stratum: rank them
     # exactly and keep the order key of the last row to hold as a threshold, so
     # the full table is never joined or shuffled for it.
-    in_b1 = reduce(lambda a, b: a | b,
-                   [(F.col("stratum") == s) & (F.col("_d0") == level0[s][0]) & (F.col("_d1") == d)
-                    for s, (d, _) in level1.items()])
+    last_place = {s: (level0[s][0] << _DIGIT_BITS) + d for s, (d, _) in level1.items()}
+    in_b1 = reduce(lambda a, b: a | b, [(F.col("stratum") == s) & (F.col("_at") == at) for s, at in last_place.items()])
     need2 = F.lit(None).cast("bigint")
     for s, (_, rest) in level1.items():
         need2 = F.when(F.col("stratum") == s, F.lit(rest)).otherwise(need2)
     w = Window.partitionBy("stratum").orderBy("_h", user, item)
+    h = order_hash(seed, user, item)
     last = {r["stratum"]: r for r in
-            staged.where(in_b1).withColumn("_rk", F.row_number().over(w))
+            staged.where(in_b1).withColumn("_h", h).withColumn("_rk", F.row_number().over(w))
             .where(F.col("_rk") == need2).select("stratum", "_h", user, item).collect()}
 
     held = F.lit(False)
-    for s in level0:
-        # The digits begin the hash, so its order alone tells the rows up to the last one.
-        up_to_last = F.struct("_h", user, item) <= F.struct(*[F.lit(last[s][c]).alias(c) for c in ("_h", user, item)])
-        held = F.when(F.col("stratum") == s, up_to_last).otherwise(held)
-    return staged.withColumn("held_out", held).drop("_h", "_d0", "_d1")
+    for s, at in last_place.items():
+        up_to_last = F.struct(h.alias("_h"), user, item) <= F.struct(*[F.lit(last[s][c]).alias(c) for c in ("_h", user, item)])
+        held = F.when(F.col("stratum") == s, (F.col("_at") < at) | ((F.col("_at") == at) & up_to_last)).otherwise(held)
+    return staged.withColumn("held_out", held).drop("_at")
 
 
 def strata_table(df: DataFrame, p: float, value: str = "rating",
@@ -132,24 +135,24 @@ def strata_table(df: DataFrame, p: float, value: str = "rating",
             .withColumn("held_out", F.ceil(F.col("n") * F.lit(float(p))).cast("bigint")))
 
 
-def coverage_repair(df: DataFrame, user: str = "user_id", item: str = "item_id") -> DataFrame:
+def coverage_repair(df: DataFrame, user: str = "user_id", item: str = "item_id",
+                    write: Callable[[DataFrame, str], DataFrame] = lambda table, by: table) -> DataFrame:
     """Move held-out rows whose user or item has no kept row back to the kept side.
 
     Adds ``moved``, ``unseen_item`` and ``unseen_user`` and rewrites ``held_out``.
-    Judged once, against the kept rows before any move. Only held-out rows
-    are joined, to the distinct kept users and items; those lookups are
-    aggregated with map-side combine, so a hot item costs one row.
+    Judged once, against the kept rows before any move. The users and the
+    items without kept rows are few; ``write`` may store each of these tables,
+    given its key, for a result that is read several times. Rows that lie
+    together by user are not shuffled.
     """
-    kept = df.where(~F.col("held_out"))
-    held = df.where(F.col("held_out"))
-    kept_items = kept.select(F.col(item).alias("_ki")).distinct()
-    kept_users = kept.select(F.col(user).alias("_ku")).distinct()
-    checked = (held.join(kept_items, F.col(item) == F.col("_ki"), "left")
-               .join(kept_users, F.col(user) == F.col("_ku"), "left")
-               .withColumns({"unseen_item": F.col("_ki").isNull(), "unseen_user": F.col("_ku").isNull()})
-               .drop("_ki", "_ku"))
-    checked = checked.withColumns({
-        "moved": F.col("unseen_item") | F.col("unseen_user"),
-    }).withColumn("held_out", ~F.col("moved"))
-    rest = kept.withColumns({name: F.lit(False) for name in ("held_out", "unseen_item", "unseen_user", "moved")})
-    return rest.unionByName(checked)
+    def without_kept(key: str, name: str) -> DataFrame:
+        return write(df.groupBy(key).agg(F.min("held_out").alias("_all")).where("_all").select(F.col(key).alias(name)), name)
+
+    items, users = without_kept(item, "_lost_item"), without_kept(user, "_lost_user")
+    checked = (df.join(F.broadcast(items), F.col(item) == F.col("_lost_item"), "left")
+               .join(users.hint("shuffle_hash"), F.col(user) == F.col("_lost_user"), "left")
+               .withColumns({"unseen_item": F.col("held_out") & (F.col("_lost_item").isNotNull() | F.col(item).isNull()),
+                             "unseen_user": F.col("held_out") & (F.col("_lost_user").isNotNull() | F.col(user).isNull())})
+               .drop("_lost_item", "_lost_user"))
+    moved = F.col("unseen_item") | F.col("unseen_user")
+    return checked.withColumn("moved", moved).withColumn("held_out", F.col("held_out") & ~F.col("moved"))

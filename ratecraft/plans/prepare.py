@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.calendar import round_week, week_seconds, weekday_name
-from ratecraft.operators.split import coverage_repair, stratified_holdout
-from ratecraft.session import Workspace, prepare_session, table_path
+from ratecraft.operators.split import coverage_repair, order_place, stratified_holdout
+from ratecraft.session import Workspace, prepare_session, run_concurrently, table_path
 from ratecraft.sources.catalogue import (catalogue_conflicts, catalogue_rejects, parse_catalogue,
                                          read_catalogue_lines, read_catalogue_text)
 from ratecraft.sources.feed import read_feed
@@ -82,10 +82,16 @@ class RatingData:
         return table_path(self.tables_dir, "rating_feed")
 
     # cleaned and parsed tables, written once
+    @cached_property
+    def placed(self) -> DataFrame:
+        """Cleaned ratings with their ``place`` in the order by which the hold-outs are drawn."""
+        clean = clean_ratings(self.ws.deal(self.raw_ratings, "user_id")).withColumn("place", order_place(SPLIT_SEED))
+        return run_concurrently(lambda: self.ws.write_dealt(clean, "clean_ratings", "user_id"),
+                                lambda: self.ws.write(rating_quarantine(self.raw_ratings), "rating_quarantine"))[0]
+
     @cached_property
     def clean(self) -> DataFrame:
-        self.ws.write(rating_quarantine(self.raw_ratings), "rating_quarantine")
-        return self.ws.write_dealt(clean_ratings(self.ws.deal(self.raw_ratings, "user_id")), "clean_ratings", "user_id")
+        return self.placed.select(*RATING_COLUMNS)
 
     @cached_property
     def items(self) -> DataFrame:
@@ -107,20 +113,26 @@ class RatingData:
         return widen(clean_ratings(self.raw_ratings), parse_catalogue(self.raw_lines))
 
     # split labels
+    def _hold_out(self, rows: DataFrame, share: float, name: str) -> DataFrame:
+        """A hold-out before and after repair. It follows from few numbers and small tables, so the rows are not written again."""
+        def write(table: DataFrame, by: str) -> DataFrame:
+            return self.ws.write_dealt(table, f"{name}{by}", by)
+
+        return coverage_repair(stratified_holdout(rows, share, SPLIT_SEED, place="place"), write=write)
+
     @cached_property
     def stage_validation(self) -> DataFrame:
         """Cleaned ratings with the first hold-out (validation) before and after repair."""
-        held = coverage_repair(stratified_holdout(self.clean, VALIDATION_SHARE, SPLIT_SEED))
-        return self.ws.write_dealt(held, "stage_validation", "user_id")
+        return self._hold_out(self.placed, VALIDATION_SHARE, "validation")
 
     @cached_property
     def development(self) -> DataFrame:
-        return self.stage_validation.where(~F.col("held_out")).select(*RATING_COLUMNS)
+        return self.stage_validation.where(~F.col("held_out")).select(*RATING_COLUMNS, "place")
 
     @cached_property
     def stage_test(self) -> DataFrame:
-        """Development ratings with the second hold-out (test); not written, as the labels are."""
-        return coverage_repair(stratified_holdout(self.development, TEST_SHARE, SPLIT_SEED))
+        """Development ratings with the second hold-out (test)."""
+        return self._hold_out(self.development, TEST_SHARE, "test")
 
     @cached_property
     def labelled(self) -> DataFrame:

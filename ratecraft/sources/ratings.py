@@ -23,6 +23,9 @@ RATINGS_SCHEMA = T.StructType([
     T.StructField("ts", T.LongType(), True),
 ])
 
+#: Times up to this far from the epoch leave a bigint room for a rating.
+FAR_TIME = 1 << 58
+
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """Read the landed rating table with its declared schema."""
@@ -58,17 +61,21 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     """One row per (user_id, item_id): the latest valid rating, larger rating on a tie.
 
     A valid rating is a half star, so ``2 * rating`` is an integer from 1 to
-    10 and ``16 * ts + 2 * rating`` orders exactly like (ts, rating). As a
-    decimal it holds any bigint time without overflow, and its maximum is a
-    fixed-width hash aggregation (a maximum over a struct would sort the whole
-    table instead). Both fields are recovered exactly from the maximum.
+    10 and ``16 * ts + 2 * rating`` orders exactly like (ts, rating). Its
+    maximum is a fixed-width hash aggregation (a maximum over a struct would
+    sort the whole table instead), and both fields are recovered exactly from
+    it. Times too far off for a bigint to hold this have a decimal of their own.
     """
-    packed = F.col("ts").cast("decimal(20,0)") * F.lit(16) + (F.col("rating") * 2).cast("decimal(2,0)")
-    latest = F.max(packed).alias("_k")
-    ts = F.floor(F.col("_k") / F.lit(16)).cast("long")
+    ts, stars = F.col("ts"), F.col("rating") * 2
+    near = ts.between(-FAR_TIME, FAR_TIME)
+    packed = F.max(F.when(near, ts * 16 + stars.cast("long"))).alias("_near")
+    wide = F.max(F.when(~near, ts.cast("decimal(20,0)") * F.lit(16) + stars.cast("decimal(2,0)"))).alias("_far")
+    is_far = F.col("_near").isNull() | (F.col("_far") > 0)
+    far_ts = F.floor(F.col("_far") / F.lit(16)).cast("long")
+    far_stars = (F.col("_far") - far_ts.cast("decimal(20,0)") * F.lit(16)).cast("double")
     return (ratings.where(rating_problem().isNull())
             .groupBy("user_id", "item_id")
-            .agg(latest)
+            .agg(packed, wide)
             .select("user_id", "item_id",
-                    ((F.col("_k") - ts.cast("decimal(20,0)") * F.lit(16)).cast("double") / 2).alias("rating"),
-                    ts.alias("ts")))
+                    (F.when(is_far, far_stars).otherwise(F.col("_near").bitwiseAND(15).cast("double")) / 2).alias("rating"),
+                    F.when(is_far, far_ts).otherwise(F.shiftright("_near", 4)).alias("ts")))

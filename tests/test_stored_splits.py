@@ -1,16 +1,27 @@
 """What the splits store of a rating, and that work by user does not shuffle them again."""
 
+import os
+
+import pyarrow.dataset as pads
+import pytest
+
 from ratecraft.plans.modelling import RatingModel
 from ratecraft.plans.prepare import RatingData
 
 
-def test_stored_ratings_are_narrow_and_stay_dealt_by_user(spark, scratch):
+@pytest.fixture(scope="module")
+def stored(spark, tmp_path_factory):
+    """Made-up ratings and what is computed of them."""
+    scratch = tmp_path_factory.mktemp("tables")
     ratings = [(u, i, 0.5 + (u * i) % 10 / 2, 1_000_000_000 + 86_400 * (7 * u + i)) for u in range(30) for i in range(1, 13)]
     spark.createDataFrame(ratings, "user_id long, item_id long, rating double, ts long").write.parquet(f"{scratch}/ratings.parquet")
     lines = [(f"{i}::Title {i} (19{80 + i})::Drama",) for i in range(1, 12)]
     spark.createDataFrame(lines, "line string").write.parquet(f"{scratch}/movie_lines.parquet")
-    data = RatingData(spark, scratch)
+    return ratings, RatingData(spark, str(scratch))
+
 
+def test_stored_ratings_are_narrow_and_stay_dealt_by_user(stored):
+    ratings, data = stored
     assert set(data.labelled.columns) == {"user_id", "item_id", "rating", "ts", "year", "genres", "split"}
     rows = data.labelled.collect()
     assert sorted((r["user_id"], r["item_id"], r["rating"], r["ts"]) for r in rows) == ratings
@@ -21,3 +32,12 @@ def test_stored_ratings_are_narrow_and_stay_dealt_by_user(spark, scratch):
         assert "Exchange" not in by_user._jdf.queryExecution().executedPlan().toString()
     after_user = RatingModel(data).plain_after("user")
     assert [c for c in after_user.columns if c.startswith("r_")] == ["r_user", "r_mean"]
+
+
+def test_fitting_writes_the_ratings_only_when_they_are_cleaned_and_split(stored):
+    ratings, data = stored
+    model = RatingModel(data)
+    assert model.plain_rows.count() == model.tuned[0].count()
+    folder = model.ws.path.removeprefix("file:")
+    rows = {name: pads.dataset(f"{folder}/{name}", format="parquet").count_rows() for name in os.listdir(folder)}
+    assert {name for name, n in rows.items() if n > len(ratings) // 2} == {"clean_ratings", "labelled_ratings"}
