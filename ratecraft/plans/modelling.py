@@ -29,7 +29,7 @@ from ratecraft.operators.joint_effects import joint_effects
 from ratecraft.operators.loess import loess
 from ratecraft.operators.recommend import recommend_unrated
 from ratecraft.operators.versions import compare_levels, model_levels
-from ratecraft.plans.prepare import RatingData, widen
+from ratecraft.plans.prepare import RatingData
 from ratecraft.session import run_concurrently
 
 # Effect keys in fitting order, with the names used in reports.
@@ -379,10 +379,14 @@ class RatingModel:
                        F.sqrt(F.avg(error * error)).alias("rmse"))
 
     # ---- refit on all ratings when new ones have arrived
-    def fit_version(self, wide: DataFrame, name: str) -> DataFrame:
-        """Fit the tuned model on all rows of a wide table and write it as one table: effect, level, n, value."""
-        rows = wide.select("user_id", "item_id", "rating", "genres", "year", week_seconds("ts").alias("week_s"), F.lit(TRAIN).alias("split"))
-        rows = self.ws.write_dealt(self.ws.deal(rows, "user_id"), f"{name}_ratings", "user_id")
+    def fit_version(self, ratings: DataFrame, name: str) -> DataFrame:
+        """Fit the tuned model on all ``ratings`` and write it as one table: effect, level, n, value.
+
+        The ratings are read several times, and should be stored dealt by user.
+        """
+        catalogue = F.broadcast(self.data.items.select("item_id", "genres", "year"))
+        rows = ratings.join(catalogue, "item_id", "left").select(
+            "user_id", "item_id", "rating", "genres", "year", week_seconds("ts").alias("week_s"), F.lit(TRAIN).alias("split"))
         mu, effects, rows = self._penalised_fit(rows, name)
         series = self._ckpt(weekly_series(rows, "s_year"))
         weeks = series.select("week_s", "n").join(time_effect_table(series, self.span), "week_s", "left")
@@ -395,8 +399,7 @@ class RatingModel:
 
     def refresh(self, current: DataFrame) -> DataFrame:
         """How far each level of the model moves when it is fitted on the ``current`` ratings instead of the cleaned ones."""
-        wide = [widen(ratings, self.data.items) for ratings in (self.data.clean, current)]
-        old, new = run_concurrently(lambda: self.fit_version(wide[0], "previous"), lambda: self.fit_version(wide[1], "refreshed"))
+        old, new = run_concurrently(lambda: self.fit_version(self.data.clean, "previous"), lambda: self.fit_version(current, "refreshed"))
         return compare_levels(old, new)
 
     # ---- what else the residuals tell

@@ -535,7 +535,7 @@ def refresh_model(spark: SparkSession, tables_dir: str, job_dir: str | None = No
     out = job_dir or model.ws.table_path("feed_stream")
     stream.land_feed(spark, model.data.feed_path, out)
     merged = stream.merge_feed(model.data.clean, stream.landed_valid(spark, out))
-    return model.refresh(model.ws.write(merged, "merged_ratings"))
+    return model.refresh(model.ws.write_dealt(model.ws.deal(merged, "user_id"), "merged_ratings", "user_id"))
 
 
 def frozen_model(model: RatingModel) -> stream.FrozenModel:

@@ -38,6 +38,7 @@ def test_fitting_writes_the_ratings_only_when_they_are_cleaned_and_split(stored)
     ratings, data = stored
     model = RatingModel(data)
     assert model.plain_rows.count() == model.tuned[0].count()
+    assert model.refresh(data.clean).where("change != 0").count() == 0
     folder = model.ws.path.removeprefix("file:")
     rows = {name: pads.dataset(f"{folder}/{name}", format="parquet").count_rows() for name in os.listdir(folder)}
     assert {name for name, n in rows.items() if n > len(ratings) // 2} == {"clean_ratings", "labelled_ratings"}
