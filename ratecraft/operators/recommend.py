@@ -20,9 +20,9 @@ def recommend_unrated(ratings: DataFrame, candidates: DataFrame, k: int = 10) ->
     item_id and score. Scores closer than 1e-9 rank by item_id. A user who
     rated almost every candidate gets fewer rows.
     """
-    # One row per catalogue item, so the ranking is small.
+    # One row per catalogue item, so the ranking is small. Broadcast, so that ratings which lie together by user stay so.
     ranking = best_per_group(candidates, None, "score", "item_id").withColumnRenamed("rank", "position")
-    rated = ratings.join(ranking.select("item_id", "position"), "item_id", "left")
+    rated = ratings.join(F.broadcast(ranking.select("item_id", "position")), "item_id", "left")
     # Of the first k + n positions, a user with n rated ones has at least k left.
     left = F.expr(f"slice(array_except(sequence(1, size(rated) + {k}), rated), 1, {k})")
     unrated = rated.groupBy("user_id").agg(F.collect_list("position").alias("rated")).select("user_id", F.posexplode(left).alias("at", "position"))

@@ -5,6 +5,7 @@ import os
 import pyarrow.dataset as pads
 import pytest
 
+from ratecraft.operators.recommend import recommend_unrated
 from ratecraft.plans.modelling import RatingModel
 from ratecraft.plans.prepare import RatingData
 
@@ -42,3 +43,17 @@ def test_fitting_writes_the_ratings_only_when_they_are_cleaned_and_split(stored)
     folder = model.ws.path.removeprefix("file:")
     rows = {name: pads.dataset(f"{folder}/{name}", format="parquet").count_rows() for name in os.listdir(folder)}
     assert {name for name, n in rows.items() if n > len(ratings) // 2} == {"clean_ratings", "labelled_ratings"}
+
+
+def test_recommending_does_not_shuffle_ratings_that_are_dealt_by_user(spark, stored):
+    _, data = stored
+    candidates = spark.createDataFrame([(i, float(i)) for i in range(1, 15)], "item_id long, score double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a catalogue that is not tiny
+    try:
+        best = recommend_unrated(data.clean, candidates)
+        plan = best._jdf.queryExecution().executedPlan().toString()
+        found = {(r["user_id"], r["rank"], r["item_id"]) for r in best.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(item_id" not in plan and "hashpartitioning(user_id" not in plan
+    assert found == {(u, rank, item) for u in range(30) for rank, item in ((1, 14), (2, 13))}
