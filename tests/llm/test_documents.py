@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import textwrap
 from collections import Counter
 
@@ -255,5 +256,12 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 25
 
 
+def test_blocks_of_vectors_are_not_broadcast(spark):
+    rows = [(i, [float(x) for x in np.random.default_rng(i).normal(size=8)]) for i in range(40)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = vector_search.nearest_vectors(vectors.filter("vec_id < 4"), vectors)
+    assert re.search(r"SortMergeJoin \[bucket#", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_words_ignore_case_and_white_space():
     assert (shingles.words("Ab  cD\n")[0] == shingles.words("aB cd")[0]).all()
