@@ -101,6 +101,21 @@ def test_passages_with_a_changed_word_share_a_key():
     assert found >= 0.99 * 400
 
 
+def test_every_passage_that_is_similar_enough_shares_a_key():
+    pool, rng = prose(7, 3000), random.Random(9)
+    edits = {"replaced": lambda p, i: [*p[:i], "changed", *p[i + 1:]], "added": lambda p, i: [*p[:i], "new", *p[i:]],
+             "left out": lambda p, i: [*p[:i], *p[i + 1:]]}
+    similar = 0
+    for n in range(6000):
+        passage = rng.choices(pool, k=50)
+        other = edits[rng.choice([*edits])](passage, rng.randrange(50))
+        texts = [" ".join(rng.choices(pool, k=10) + words + rng.choices(pool, k=10)) for words in (passage, other)]
+        if passages.shared_passages(*texts):
+            similar += 1
+            assert np.intersect1d(*(passages.window_keys(text)[0] for text in texts)).size
+    assert similar > 3000
+
+
 def test_compact_windows_hold_the_least():
     values = np.random.default_rng(1).permutation(300).astype(np.uint64) << np.uint64(20)
     seen = {}
