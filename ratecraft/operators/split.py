@@ -75,9 +75,17 @@ def stratified_holdout(df: DataFrame, p: float, seed: int = 1, value: str = "rat
     ``df`` should be a materialised table: it is scanned several times.
     ``place`` names the column that holds the rows' ``order_place``, if stored.
     """
+    return df.withColumns(holdout_columns(df, p, seed, value, user, item, breaks, place))
+
+
+def holdout_columns(df: DataFrame, p: float, seed: int = 1, value: str = "rating",
+                    user: str = "user_id", item: str = "item_id",
+                    breaks: list[float] | None = None, place: str | None = None) -> dict[str, Column]:
+    """``stratum`` and ``held_out`` of the rows of ``df``, as columns that a table with more rows can carry too."""
     brk = breaks if breaks is not None else rating_breaks(df, value)
     at = F.col(place) if place else order_place(seed, user, item)
-    staged = df.withColumns({"stratum": stratum_of(F.col(value), brk), "_at": at})
+    stratum = stratum_of(F.col(value), brk)
+    staged = df.withColumns({"stratum": stratum, "_at": at})
     first, second = F.shiftright("_at", _DIGIT_BITS), F.col("_at").bitwiseAND((1 << _DIGIT_BITS) - 1)
 
     counts0 = staged.groupBy("stratum", first.alias("digit")).agg(F.count("*").alias("cnt"))
@@ -86,7 +94,7 @@ def stratified_holdout(df: DataFrame, p: float, seed: int = 1, value: str = "rat
     level0 = _boundaries(counts0.join(quota, "stratum"), "need")
 
     if not level0:
-        return staged.withColumn("held_out", F.lit(False)).drop("_at")
+        return {"stratum": stratum, "held_out": F.lit(False)}
 
     in_b0 = reduce(lambda a, b: a | b,
                    [(F.col("stratum") == s) & (first == d) for s, (d, _) in level0.items()])
@@ -102,7 +110,7 @@ def stratified_holdout(df: DataFrame, p: float, seed: int = 1, value: str = "rat
     # exactly and keep the order key of the last row to hold as a threshold, so
     # the full table is never joined or shuffled for it.
     last_place = {s: (level0[s][0] << _DIGIT_BITS) + d for s, (d, _) in level1.items()}
-    in_b1 = reduce(lambda a, b: a | b, [(F.col("stratum") == s) & (F.col("_at") == at) for s, at in last_place.items()])
+    in_b1 = reduce(lambda a, b: a | b, [(F.col("stratum") == s) & (F.col("_at") == end) for s, end in last_place.items()])
     need2 = F.lit(None).cast("bigint")
     for s, (_, rest) in level1.items():
         need2 = F.when(F.col("stratum") == s, F.lit(rest)).otherwise(need2)
@@ -112,11 +120,13 @@ def stratified_holdout(df: DataFrame, p: float, seed: int = 1, value: str = "rat
             staged.where(in_b1).withColumn("_h", h).withColumn("_rk", F.row_number().over(w))
             .where(F.col("_rk") == need2).select("stratum", "_h", user, item).collect()}
 
-    held = F.lit(False)
-    for s, at in last_place.items():
-        up_to_last = F.struct(h.alias("_h"), user, item) <= F.struct(*[F.lit(last[s][c]).alias(c) for c in ("_h", user, item)])
-        held = F.when(F.col("stratum") == s, (F.col("_at") < at) | ((F.col("_at") == at) & up_to_last)).otherwise(held)
-    return staged.withColumn("held_out", held).drop("_at")
+    def of_stratum(values: dict[int, Column]) -> Column:
+        return F.coalesce(*[F.when(stratum == s, value) for s, value in values.items()])
+
+    end = of_stratum({s: F.lit(end) for s, end in last_place.items()})
+    last_key = of_stratum({s: F.struct(*[F.lit(r[c]).alias(c) for c in ("_h", user, item)]) for s, r in last.items()})
+    held = F.coalesce((at < end) | ((at == end) & (F.struct(h.alias("_h"), user, item) <= last_key)), F.lit(False))
+    return {"stratum": stratum, "held_out": held}
 
 
 def strata_table(df: DataFrame, p: float, value: str = "rating",
@@ -145,10 +155,20 @@ def coverage_repair(df: DataFrame, user: str = "user_id", item: str = "item_id",
     given its key, for a result that is read several times. Rows that lie
     together by user are not shuffled.
     """
-    def without_kept(key: str, name: str) -> DataFrame:
+    return repair_by(df, *without_kept_rows(df, user, item, write), user, item)
+
+
+def without_kept_rows(df: DataFrame, user: str = "user_id", item: str = "item_id",
+                      write: Callable[[DataFrame, str], DataFrame] = lambda table, by: table) -> tuple[DataFrame, DataFrame]:
+    """The items (``_lost_item``) and the users (``_lost_user``) of which every row is held out."""
+    def lost(key: str, name: str) -> DataFrame:
         return write(df.groupBy(key).agg(F.min("held_out").alias("_all")).where("_all").select(F.col(key).alias(name)), name)
 
-    items, users = without_kept(item, "_lost_item"), without_kept(user, "_lost_user")
+    return lost(item, "_lost_item"), lost(user, "_lost_user")
+
+
+def repair_by(df: DataFrame, items: DataFrame, users: DataFrame, user: str = "user_id", item: str = "item_id") -> DataFrame:
+    """``coverage_repair`` of rows by the items and users known to have no kept row."""
     checked = (df.join(F.broadcast(items), F.col(item) == F.col("_lost_item"), "left")
                .join(users.hint("shuffle_hash"), F.col(user) == F.col("_lost_user"), "left")
                .withColumns({"unseen_item": F.col("held_out") & (F.col("_lost_item").isNotNull() | F.col(item).isNull()),

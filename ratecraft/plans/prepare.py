@@ -13,13 +13,14 @@ its item is attached when it is read.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.calendar import round_week, week_seconds, weekday_name
-from ratecraft.operators.split import coverage_repair, order_place, stratified_holdout
+from ratecraft.operators.split import holdout_columns, order_place, repair_by, without_kept_rows
 from ratecraft.session import Workspace, prepare_session, run_concurrently, table_path
 from ratecraft.sources.catalogue import (catalogue_conflicts, catalogue_rejects, parse_catalogue,
                                          read_catalogue_lines, read_catalogue_text)
@@ -85,6 +86,7 @@ class RatingData:
     @cached_property
     def placed(self) -> DataFrame:
         """Cleaned ratings with their ``place`` in the order by which the hold-outs are drawn."""
+        self.ws.make_room(self.raw_ratings.count())
         clean = clean_ratings(self.ws.deal(self.raw_ratings, "user_id")).withColumn("place", order_place(SPLIT_SEED))
         return run_concurrently(lambda: self.ws.write_dealt(clean, "clean_ratings", "user_id"),
                                 lambda: self.ws.write(rating_quarantine(self.raw_ratings), "rating_quarantine"))[0]
@@ -113,35 +115,46 @@ class RatingData:
         return widen(clean_ratings(self.raw_ratings), parse_catalogue(self.raw_lines))
 
     # split labels
-    def _hold_out(self, rows: DataFrame, share: float, name: str) -> DataFrame:
-        """A hold-out before and after repair. It follows from few numbers and small tables, so the rows are not written again."""
+    def _hold_out(self, rows: DataFrame, share: float, name: str) -> Callable[[DataFrame], DataFrame]:
+        """Draw a hold-out from ``rows`` and repair it; the result marks these rows in any table that holds them.
+
+        It follows from few numbers and small tables, so the rows are not written again.
+        """
         def write(table: DataFrame, by: str) -> DataFrame:
             return self.ws.write_dealt(table, f"{name}{by}", by)
 
-        return coverage_repair(stratified_holdout(rows, share, SPLIT_SEED, place="place"), write=write)
+        columns = holdout_columns(rows, share, SPLIT_SEED, place="place")
+        lost = without_kept_rows(rows.withColumns(columns), write=write)
+        return lambda table: repair_by(table.withColumns(columns), *lost)
 
     @cached_property
     def stage_validation(self) -> DataFrame:
         """Cleaned ratings with the first hold-out (validation) before and after repair."""
-        return self._hold_out(self.placed, VALIDATION_SHARE, "validation")
+        return self._hold_out(self.placed, VALIDATION_SHARE, "validation")(self.placed)
 
     @cached_property
     def development(self) -> DataFrame:
         return self.stage_validation.where(~F.col("held_out")).select(*RATING_COLUMNS, "place")
 
+    @cached_property
+    def _mark_test(self) -> Callable[[DataFrame], DataFrame]:
+        return self._hold_out(self.development, TEST_SHARE, "test")
+
     @cached_property
     def stage_test(self) -> DataFrame:
         """Development ratings with the second hold-out (test)."""
-        return self._hold_out(self.development, TEST_SHARE, "test")
+        return self._mark_test(self.development)
 
     @cached_property
     def labelled(self) -> DataFrame:
         """Every cleaned rating with its item's year and genres and ``split`` in train, test, validation."""
-        validation = self.stage_validation.where(F.col("held_out")).select(*RATING_COLUMNS, F.lit("validation").alias("split"))
-        dev = self.stage_test.select(*RATING_COLUMNS, F.when(F.col("held_out"), "test").otherwise("train").alias("split"))
+        # Both hold-outs are marked in one pass; what the second says of validation rows does not count.
+        rows = self._mark_test(self.stage_validation.select(*RATING_COLUMNS, "place", F.col("held_out").alias("validation")))
+        split = F.when(F.col("validation"), "validation").when(F.col("held_out"), "test").otherwise("train")
         # Broadcast, as the catalogue is small, so that the ratings stay dealt by user.
         catalogue = F.broadcast(self.items.select("item_id", "year", "genres"))
-        return self.ws.write_dealt(dev.unionByName(validation).join(catalogue, "item_id", "left"), "labelled_ratings", "user_id")
+        return self.ws.write_dealt(rows.select(*RATING_COLUMNS, split.alias("split")).join(catalogue, "item_id", "left"),
+                                   "labelled_ratings", "user_id")
 
     def split(self, name: str) -> DataFrame:
         return self.labelled.where(F.col("split") == name)

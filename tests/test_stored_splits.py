@@ -35,6 +35,15 @@ def test_stored_ratings_are_narrow_and_stay_dealt_by_user(stored):
     assert [c for c in after_user.columns if c.startswith("r_")] == ["r_user", "r_mean"]
 
 
+def test_more_ratings_are_dealt_into_more_buckets(spark, stored, monkeypatch):
+    ratings, data = stored
+    monkeypatch.setattr("ratecraft.session.BUCKET_ROWS", 5)
+    finer = RatingData(spark, data.tables_dir)
+    by_user = finer.labelled.groupBy("user_id").count()
+    assert by_user.rdd.getNumPartitions() > len(ratings) // 5 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(finer.labelled.collect()) == sorted(data.labelled.collect())
+
+
 def test_fitting_writes_the_ratings_only_when_they_are_cleaned_and_split(stored):
     ratings, data = stored
     model = RatingModel(data)
