@@ -1,0 +1,17 @@
+"""Compressed runs of numbers, for tables that are shuffled or stored in bulk."""
+
+from __future__ import annotations
+
+import numpy as np
+import zstandard
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """Compressed numbers: their first bytes, then their second ones, and so on."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def unsqueeze(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
